@@ -16,6 +16,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from courtline.functions.joins import bounded_broadcast
 
@@ -30,7 +31,7 @@ def _strip(text):
     return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def strip_accents(names: pd.Series) -> pd.Series:
     """Remove combining marks after canonical decomposition (Arrow-batched)."""
     return names.map(_strip, na_action="ignore")

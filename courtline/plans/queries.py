@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.operators import box, games
+from courtline.functions.names import with_name_key
+from courtline.operators import box, games, projections, rosters, saved
 from courtline.sources.landed import Landed
 
 
@@ -34,6 +35,32 @@ def _team_game_fp(t: Landed) -> DataFrame:
     return box.team_game_fp(_team_games(t), box.team_fp_totals(_player_games(t)))
 
 
+def _slates(t: Landed) -> DataFrame:
+    """(league, as_of) for every slate date with landed projections."""
+    return t.projection_rows.select("league", F.col("slate_date").alias("as_of")).distinct()
+
+
+def _pool(t: Landed) -> DataFrame:
+    return projections.ingest_projections(t.projection_rows)
+
+
+def _keyed_games(t: Landed) -> DataFrame:
+    """Player-games with the player's name key."""
+    return with_name_key(_player_games(t), "player", t.name_aliases)
+
+
+def _rosters(t: Landed) -> DataFrame:
+    return rosters.update_rosters(_keyed_games(t), _slates(t))
+
+
+def _prepared(t: Landed) -> DataFrame:
+    return projections.prepare_projections(_pool(t), _rosters(t), t.name_aliases)
+
+
+def _current_saved(t: Landed) -> DataFrame:
+    return saved.latest_saved_lineups(t.saved_lineups)
+
+
 # ---------------------------------------------------------------- games
 
 def scoreboard_games(spark: SparkSession, root: str) -> DataFrame:
@@ -64,8 +91,7 @@ def missing_dates(spark: SparkSession, root: str) -> DataFrame:
 def game_history(spark: SparkSession, root: str) -> DataFrame:
     """For each slate, the team-games of the 16 days before it."""
     t = Landed(spark, root)
-    slates = t.projection_rows.select("league", F.col("slate_date").alias("as_of"))
-    return games.game_history(_team_games(t), slates)
+    return games.game_history(_team_games(t), _slates(t))
 
 
 # ---------------------------------------------------------------- box scores
@@ -145,3 +171,64 @@ def team_game_fp(spark: SparkSession, root: str) -> DataFrame:
 def team_fp_allowed(spark: SparkSession, root: str) -> DataFrame:
     """Mean fantasy points per game scored by each team and allowed by its defense."""
     return games.side_means(_team_game_fp(Landed(spark, root)), "fp", "fp_scored", "fp_allowed")
+
+
+# ---------------------------------------------------------------- projections and rosters
+
+def ingest_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Typed player pool of each slate's latest projection fetch."""
+    return _pool(Landed(spark, root))
+
+
+def parse_player_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct projection player cells split into their fields."""
+    return projections.parse_player_cells(Landed(spark, root).projection_rows)
+
+
+def parse_salaries(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct salary texts read as whole dollars."""
+    return projections.parse_salaries(Landed(spark, root).projection_rows)
+
+
+def normalize_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every player name seen on either site and its shared join key."""
+    t = Landed(spark, root)
+    return projections.normalize_names(t.box_rows, t.projection_rows, t.name_aliases)
+
+
+def translate_team_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every team code used by the sites and its canonical code."""
+    t = Landed(spark, root)
+    return projections.translate_team_codes(t.team_map, t.projection_rows, t.saved_lineups)
+
+
+def update_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """For every slate date, each recently active player's current team."""
+    return _rosters(Landed(spark, root))
+
+
+def player_team_stints(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and team: last date played there and the number of teams."""
+    return rosters.player_team_stints(_keyed_games(Landed(spark, root)))
+
+
+def prepare_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Clean pool: name keys, canonical codes, roster team and side."""
+    return _prepared(Landed(spark, root))
+
+
+def unmatched_projection_players(spark: SparkSession, root: str) -> DataFrame:
+    """Projected players on no roster for their slate date."""
+    return projections.unmatched_projection_players(_prepared(Landed(spark, root)))
+
+
+# ---------------------------------------------------------------- saved lineups
+
+def latest_saved_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """The current lineup file of each slate."""
+    return _current_saved(Landed(spark, root)).select(*saved.SAVED_COLUMNS)
+
+
+def saved_lineup_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Quota and salary-cap checks of every current saved lineup."""
+    return saved.saved_lineup_checks(_current_saved(Landed(spark, root)))

@@ -167,3 +167,138 @@ SELECT t.league, t.team,
   (SELECT avg(fp) FROM team_game_fp g WHERE g.league = t.league AND g.offense = t.team) AS fp_scored,
   (SELECT avg(fp) FROM team_game_fp g WHERE g.league = t.league AND g.defense = t.team) AS fp_allowed
 FROM teams t"""
+
+
+def _name_key(raw: str) -> str:
+    """Join key of a name expression, given the alias table joined as ``al``."""
+    s = f"strip_accents(coalesce(al.name, {raw}))"
+    parts = f"string_split({s}, ' ')"
+    return (
+        f"CASE WHEN len({parts}) >= 2 THEN replace({parts}[1], '.', '') || ' ' || {parts}[2] "
+        f"ELSE replace({s}, '.', '') END"
+    )
+
+
+def _pieces(cell: str) -> str:
+    return f"list_filter(list_transform(string_split({cell}, chr(10)), lambda x: trim(x, ' ' || chr(9))), lambda x: x <> '')"
+
+
+_SALARY = (
+    "CASE WHEN regexp_full_match(replace(substr(cost, 2), ',', ''), '[+-]?[0-9]+') "
+    "THEN TRY_CAST(replace(substr(cost, 2), ',', '') AS INTEGER) END"
+)
+
+POOL_CTE = f"""
+proj_latest AS (
+  SELECT league, slate_date, max(fetched_at) AS f FROM projection_rows GROUP BY league, slate_date
+), proj_cur AS (
+  SELECT p.*, {_pieces('p.player')} AS pieces FROM projection_rows p JOIN proj_latest l
+    ON p.league = l.league AND p.slate_date = l.slate_date AND p.fetched_at = l.f
+  WHERE p.player IS NOT NULL AND p.fp IS NOT NULL AND p.cost IS NOT NULL AND p.value IS NOT NULL
+    AND p.minutes IS NOT NULL AND p.pts IS NOT NULL AND p.reb IS NOT NULL AND p.ast IS NOT NULL
+    AND p.stl IS NOT NULL AND p.blk IS NOT NULL AND p.tov IS NOT NULL
+), pool AS (
+  SELECT league, slate_date, pieces[2] AS player, pieces[3] AS pos, pieces[6] AS team, pieces[4] AS opp,
+    pieces[7] AS game, TRY_CAST(fp AS DOUBLE) AS fp, {_SALARY} AS cost,
+    TRY_CAST(value AS DOUBLE) AS value, TRY_CAST(minutes AS DOUBLE) AS minutes,
+    TRY_CAST(pts AS DOUBLE) AS pts, TRY_CAST(reb AS DOUBLE) AS reb, TRY_CAST(ast AS DOUBLE) AS ast,
+    TRY_CAST(stl AS DOUBLE) AS stl, TRY_CAST(blk AS DOUBLE) AS blk, TRY_CAST(tov AS DOUBLE) AS tov,
+    coalesce((pieces[3] = 'PG')::INTEGER, 0) AS is_pg, coalesce((pieces[3] = 'SG')::INTEGER, 0) AS is_sg,
+    coalesce((pieces[3] = 'SF')::INTEGER, 0) AS is_sf, coalesce((pieces[3] = 'PF')::INTEGER, 0) AS is_pf,
+    coalesce((pieces[3] = 'C')::INTEGER, 0) AS is_c
+  FROM proj_cur
+)"""
+
+ROSTERS_CTE = PLAYER_GAMES_CTE + f""",
+keyed_games AS (
+  SELECT pg.*, {_name_key('pg.player')} AS name_key
+  FROM player_games pg LEFT JOIN name_aliases al ON pg.player = al.alias
+), slates AS (
+  SELECT DISTINCT league, slate_date AS as_of FROM projection_rows
+), roster_window AS (
+  SELECT s.league, s.as_of, k.name_key, k.game_date, k.team,
+    row_number() OVER (PARTITION BY s.league, s.as_of, k.name_key ORDER BY k.game_date DESC, k.team DESC) AS rn
+  FROM slates s JOIN keyed_games k
+    ON s.league = k.league AND k.game_date BETWEEN s.as_of - 28 AND s.as_of - 1
+), rosters AS (
+  SELECT league, as_of, name_key AS player, team FROM roster_window WHERE rn = 1
+)"""
+
+PREPARED_CTE = ROSTERS_CTE + "," + POOL_CTE + f""",
+pool_keyed AS (
+  SELECT p.*, {_name_key('p.player')} AS name_key
+  FROM pool p LEFT JOIN name_aliases al ON p.player = al.alias
+), pool_rostered AS (
+  SELECT p.*, {_canonical('p.team')} AS t_home, {_canonical('p.opp')} AS t_away,
+    coalesce(r.team, 'UNK') AS player_team
+  FROM pool_keyed p LEFT JOIN rosters r
+    ON p.league = r.league AND p.slate_date = r.as_of AND p.name_key = r.player
+), prepared AS (
+  SELECT league, slate_date, player AS name, name_key, pos,
+    CASE WHEN coalesce(player_team = t_home, false) THEN t_home ELSE t_away END AS team,
+    CASE WHEN coalesce(player_team = t_home, false) THEN t_away ELSE t_home END AS opp,
+    player_team,
+    CASE WHEN coalesce(player_team = t_home, false) THEN 'Home' ELSE 'Away' END AS loc,
+    fp, cost, is_pg, is_sg, is_sf, is_pf, is_c
+  FROM pool_rostered
+)"""
+
+SAVED_CTE = """
+saved_latest AS (
+  SELECT league, slate_date, max(saved_at) AS f FROM saved_lineups GROUP BY league, slate_date
+), saved_cur AS (
+  SELECT s.* FROM saved_lineups s JOIN saved_latest l
+    ON s.league = l.league AND s.slate_date = l.slate_date AND s.saved_at = l.f
+)"""
+
+INGEST_PROJECTIONS = f"WITH {POOL_CTE} SELECT * FROM pool"
+
+PARSE_PLAYER_CELLS = f"""WITH cells AS (
+  SELECT DISTINCT player AS cell FROM projection_rows WHERE player IS NOT NULL
+), split AS (SELECT cell, {_pieces('cell')} AS pieces FROM cells)
+SELECT cell, pieces[2] AS name, pieces[3] AS pos, pieces[6] AS team, pieces[4] AS opp, pieces[7] AS game FROM split"""
+
+PARSE_SALARIES = f"""SELECT cost AS cost_text, {_SALARY} AS cost
+FROM (SELECT DISTINCT cost FROM projection_rows WHERE cost IS NOT NULL)"""
+
+NORMALIZE_NAMES = f"""WITH names AS (
+  SELECT starters AS raw FROM box_rows WHERE starters NOT IN ('Reserves', 'Team Totals')
+  UNION
+  SELECT {_pieces('player')}[2] FROM projection_rows
+)
+SELECT n.raw, {_name_key('n.raw')} AS name_key
+FROM names n LEFT JOIN name_aliases al ON n.raw = al.alias
+WHERE n.raw IS NOT NULL"""
+
+TRANSLATE_TEAM_CODES = f"""WITH codes AS (
+  SELECT code AS raw_code FROM team_map
+  UNION SELECT {_pieces('player')}[4] FROM projection_rows
+  UNION SELECT {_pieces('player')}[6] FROM projection_rows
+  UNION SELECT team FROM saved_lineups UNION SELECT opp FROM saved_lineups
+  UNION SELECT player_team FROM saved_lineups WHERE player_team <> 'UNK'
+)
+SELECT raw_code, {_canonical('raw_code')} AS code FROM codes WHERE raw_code IS NOT NULL"""
+
+UPDATE_ROSTERS = f"WITH {ROSTERS_CTE} SELECT * FROM rosters"
+
+PLAYER_TEAM_STINTS = f"""WITH {ROSTERS_CTE},
+stints AS (SELECT league, name_key, team, max(game_date) AS last_date FROM keyed_games GROUP BY ALL)
+SELECT league, name_key AS player, team, last_date,
+  count(*) OVER (PARTITION BY league, name_key) AS n_teams
+FROM stints"""
+
+PREPARE_PROJECTIONS = f"WITH {PREPARED_CTE} SELECT * FROM prepared"
+
+UNMATCHED_PROJECTION_PLAYERS = f"""WITH {PREPARED_CTE}
+SELECT DISTINCT league, slate_date, name, name_key FROM prepared WHERE player_team = 'UNK'"""
+
+LATEST_SAVED_LINEUPS = f"""WITH {SAVED_CTE}
+SELECT league, slate_date, round, name, pos, team, opp, player_team, loc, fp, cost, saved_at FROM saved_cur"""
+
+SAVED_LINEUP_CHECKS = f"""WITH {SAVED_CTE}
+SELECT league, slate_date, round, count(*) AS n_players, sum(cost)::BIGINT AS total_cost, sum(fp) AS total_fp,
+  count(*) = 9 AND count(*) FILTER (WHERE pos = 'PG') = 2 AND count(*) FILTER (WHERE pos = 'SG') = 2
+    AND count(*) FILTER (WHERE pos = 'SF') = 2 AND count(*) FILTER (WHERE pos = 'PF') = 2
+    AND count(*) FILTER (WHERE pos = 'C') = 1 AS quota_ok,
+  sum(cost) > 60000 AS over_cap
+FROM saved_cur GROUP BY league, slate_date, round"""
