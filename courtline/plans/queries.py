@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
-from courtline.operators import box, games, projections, rosters, saved
+from courtline.operators import box, games, lineups, projections, rosters, saved
 from courtline.sources.landed import Landed
 
 
@@ -57,6 +57,10 @@ def _prepared(t: Landed) -> DataFrame:
     return projections.prepare_projections(_pool(t), _rosters(t), t.name_aliases)
 
 
+def _lineup_pool(t: Landed) -> DataFrame:
+    return lineups.lineup_pool(_prepared(t))
+
+
 def _current_saved(t: Landed) -> DataFrame:
     return saved.latest_saved_lineups(t.saved_lineups)
 
@@ -232,3 +236,22 @@ def latest_saved_lineups(spark: SparkSession, root: str) -> DataFrame:
 def saved_lineup_checks(spark: SparkSession, root: str) -> DataFrame:
     """Quota and salary-cap checks of every current saved lineup."""
     return saved.saved_lineup_checks(_current_saved(Landed(spark, root)))
+
+
+# ---------------------------------------------------------------- lineups
+
+def best_lineup(spark: SparkSession, root: str) -> DataFrame:
+    """The highest-projected capped lineup of every slate."""
+    return lineups.best_lineup(_lineup_pool(Landed(spark, root)))
+
+
+def generate_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """25 successive capped lineups per slate with decaying working points."""
+    return lineups.generate_lineups(_lineup_pool(Landed(spark, root)))
+
+
+def slate_feasibility(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest lineup cost of every slate and whether it fits under the cap."""
+    t = Landed(spark, root)
+    slates = _pool(t).select("league", "slate_date").distinct()
+    return lineups.slate_feasibility(_lineup_pool(t), slates)
