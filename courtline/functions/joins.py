@@ -16,3 +16,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def parallel_partitions(df: DataFrame) -> int:
+    """Partitions for CPU-heavy grouped work on little data.
+
+    Such data is small in bytes, so adaptive execution would coalesce its
+    shuffle into a few tasks; an explicit count keeps every core busy.
+    """
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

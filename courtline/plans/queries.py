@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
-from courtline.operators import box, games, lineups, projections, rosters, saved
+from courtline.operators import box, features, games, lineups, projections, ratings, rosters, saved
 from courtline.sources.landed import Landed
 
 
@@ -61,6 +61,30 @@ def _lineup_pool(t: Landed) -> DataFrame:
     return lineups.lineup_pool(_prepared(t))
 
 
+def _history(t: Landed) -> DataFrame:
+    return games.game_history(_team_games(t), _slates(t))
+
+
+def _slate_ratings(t: Landed) -> DataFrame:
+    return ratings.team_ratings_all_dates(_history(t))
+
+
+def _defense_scores(t: Landed) -> DataFrame:
+    game_days = _games(t).select("league", F.col("game_date").alias("as_of")).distinct()
+    return ratings.fp_defense_scores(_team_game_fp(t), game_days)
+
+
+def _features(t: Landed) -> DataFrame:
+    """Current saved lineup rows with every lineup column and the six features."""
+    slate_ratings = _slate_ratings(t)
+    context = features.slate_context(_pool(t), slate_ratings)
+    return features.attach_features(_current_saved(t), context, slate_ratings, _defense_scores(t))
+
+
+def _compared(t: Landed) -> DataFrame:
+    return features.projected_vs_actual(_current_saved(t), _player_games(t), t.name_aliases)
+
+
 def _current_saved(t: Landed) -> DataFrame:
     return saved.latest_saved_lineups(t.saved_lineups)
 
@@ -94,8 +118,7 @@ def missing_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def game_history(spark: SparkSession, root: str) -> DataFrame:
     """For each slate, the team-games of the 16 days before it."""
-    t = Landed(spark, root)
-    return games.game_history(_team_games(t), _slates(t))
+    return _history(Landed(spark, root))
 
 
 # ---------------------------------------------------------------- box scores
@@ -255,3 +278,51 @@ def slate_feasibility(spark: SparkSession, root: str) -> DataFrame:
     t = Landed(spark, root)
     slates = _pool(t).select("league", "slate_date").distinct()
     return lineups.slate_feasibility(_lineup_pool(t), slates)
+
+
+# ---------------------------------------------------------------- ratings and features
+
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Season ratings of every team, with the early stop."""
+    return ratings.team_ratings(_team_games(Landed(spark, root)))
+
+
+def team_ratings_all_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings for every slate from the 16 days of games before it."""
+    return _slate_ratings(Landed(spark, root))
+
+
+def fp_defense_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each game day's opponent-adjusted fantasy points allowed per defense."""
+    return _defense_scores(Landed(spark, root))
+
+
+def one_hot_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Index and indicator vector of each team rated for a slate."""
+    return ratings.one_hot_teams(_slate_ratings(Landed(spark, root)))
+
+
+def slate_context(spark: SparkSession, root: str) -> DataFrame:
+    """Per slate: mean ratings of the playing teams and the number of games."""
+    t = Landed(spark, root)
+    return features.slate_context(_pool(t), _slate_ratings(t))
+
+
+def build_features(spark: SparkSession, root: str) -> DataFrame:
+    """Six matchup features for every current saved lineup row."""
+    return _features(Landed(spark, root)).select(*features.BUILD_FEATURES_COLUMNS)
+
+
+def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen model inputs of every current saved lineup row, as one vector."""
+    return features.feature_vectors(_features(Landed(spark, root)))
+
+
+def projected_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Current saved lineup rows with the player's actual fantasy points."""
+    return _compared(Landed(spark, root))
+
+
+def lineup_round_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Projected against actual points of every current saved lineup."""
+    return features.lineup_round_scores(_compared(Landed(spark, root)))

@@ -302,3 +302,42 @@ SELECT league, slate_date, round, count(*) AS n_players, sum(cost)::BIGINT AS to
     AND count(*) FILTER (WHERE pos = 'C') = 1 AS quota_ok,
   sum(cost) > 60000 AS over_cap
 FROM saved_cur GROUP BY league, slate_date, round"""
+
+COMPARED_CTE = PLAYER_GAMES_CTE + "," + SAVED_CTE + f""",
+actual AS (
+  SELECT pg.league, pg.game_date, {_name_key('pg.player')} AS name_key, max(pg.fp) AS actual
+  FROM player_games pg LEFT JOIN name_aliases al ON pg.player = al.alias
+  GROUP BY ALL
+), saved_keyed AS (
+  SELECT s.*, {_name_key('s.name')} AS name_key
+  FROM saved_cur s LEFT JOIN name_aliases al ON s.name = al.alias
+  WHERE EXISTS (SELECT 1 FROM player_games pg WHERE pg.league = s.league AND pg.game_date = s.slate_date)
+), compared AS (
+  SELECT s.league, s.slate_date, s.round, s.name, {_canonical('s.team')} AS team, {_canonical('s.opp')} AS opp,
+    s.player_team, s.loc, s.fp, a.actual
+  FROM saved_keyed s LEFT JOIN actual a
+    ON s.league = a.league AND s.slate_date = a.game_date AND s.name_key = a.name_key
+)"""
+
+PROJECTED_VS_ACTUAL = f"WITH {COMPARED_CTE} SELECT * FROM compared"
+
+LINEUP_ROUND_SCORES = f"""WITH {COMPARED_CTE}
+SELECT league, slate_date, round, sum(fp) AS projected, coalesce(sum(actual), 0.0) AS actual,
+  count(*) FILTER (WHERE actual IS NULL) AS missing
+FROM compared GROUP BY league, slate_date, round"""
+
+ONE_HOT_TEAMS = f"""WITH {TEAM_GAMES_CTE},
+as_of AS (SELECT DISTINCT league, slate_date AS as_of FROM projection_rows),
+history AS (
+  SELECT a.league, a.as_of, g.offense, g.defense FROM as_of a JOIN team_games g ON a.league = g.league
+  WHERE g.game_date <= a.as_of - 1 AND g.game_date >= greatest(a.as_of - 16, DATE '2020-12-22')
+), rated AS (
+  SELECT league, as_of, offense AS team FROM history UNION SELECT league, as_of, defense FROM history
+), indexed AS (
+  SELECT *, (row_number() OVER (PARTITION BY league, as_of ORDER BY team) - 1)::INTEGER AS team_index,
+    count(*) OVER (PARTITION BY league, as_of) AS n
+  FROM rated
+)
+SELECT league, as_of, team, team_index,
+  list_transform(range(n), lambda i: CASE WHEN i = team_index THEN 1 ELSE 0 END) AS one_hot
+FROM indexed"""
