@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
-from courtline.operators import box, features, games, lineups, projections, ratings, rosters, saved
+from courtline.operators import archetypes, box, features, games, lineups, projections, ratings, rosters, saved
+from courtline.session import work_path
 from courtline.sources.landed import Landed
 
 
@@ -326,3 +327,81 @@ def projected_vs_actual(spark: SparkSession, root: str) -> DataFrame:
 def lineup_round_scores(spark: SparkSession, root: str) -> DataFrame:
     """Projected against actual points of every current saved lineup."""
     return features.lineup_round_scores(_compared(Landed(spark, root)))
+
+
+# ---------------------------------------------------------------- archetypes
+
+def _moments(t: Landed) -> DataFrame:
+    return archetypes.player_moments(_player_games(t))
+
+
+def _profiles(t: Landed) -> DataFrame:
+    return archetypes.player_profiles(_player_games(t))
+
+
+def _unit_profiles(t: Landed) -> DataFrame:
+    return archetypes.normalize_profiles(_profiles(t), archetypes.qualified_players(_moments(t)))
+
+
+def _archetypes(t: Landed) -> DataFrame:
+    return archetypes.player_archetypes(_profiles(t), _unit_profiles(t))
+
+
+def _zscores(t: Landed) -> DataFrame:
+    return archetypes.player_zscore(_player_games(t), _moments(t))
+
+
+def player_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's games played and average line."""
+    return _profiles(Landed(spark, root))
+
+
+def player_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's mean and sample deviation of fantasy points."""
+    return _moments(Landed(spark, root))
+
+
+def player_zscore(spark: SparkSession, root: str) -> DataFrame:
+    """Each performance in units of the player's own deviation from their mean."""
+    return _zscores(Landed(spark, root))
+
+
+def qualified_players(spark: SparkSession, root: str) -> DataFrame:
+    """Players averaging more than 15 fantasy points per game."""
+    return archetypes.qualified_players(_moments(Landed(spark, root)))
+
+
+def normalize_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length average line of every qualified player."""
+    return _unit_profiles(Landed(spark, root))
+
+
+def reduce_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Five-component principal projection of the unit profiles, per league."""
+    return archetypes.reduce_profiles(_unit_profiles(Landed(spark, root)))
+
+
+def player_archetypes(spark: SparkSession, root: str) -> DataFrame:
+    """Seven archetypes per league from clustering; -1 for every other player."""
+    return _archetypes(Landed(spark, root))
+
+
+def archetype_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Fit the archetype model, save it, load it back and label every profiled player with it."""
+    t = Landed(spark, root)
+    path = model_path or work_path(spark, "archetype-model")
+    archetypes.ArchetypeModel.fit(_unit_profiles(t)).save(path)
+    model = archetypes.ArchetypeModel.load(spark, path)
+    return model.label(_profiles(t), _unit_profiles(t))
+
+
+def median_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Median per-player z-score per opponent and archetype (-1 included)."""
+    t = Landed(spark, root)
+    return archetypes.median_performance(_zscores(t), _archetypes(t)).select("league", "opp", "cat", "perf")
+
+
+def defense_vs_archetype(spark: SparkSession, root: str) -> DataFrame:
+    """How each opponent shifts each archetype's output: median z-score and games counted."""
+    t = Landed(spark, root)
+    return archetypes.median_performance(_zscores(t), _archetypes(t))

@@ -341,3 +341,34 @@ history AS (
 SELECT league, as_of, team, team_index,
   list_transform(range(n), lambda i: CASE WHEN i = team_index THEN 1 ELSE 0 END) AS one_hot
 FROM indexed"""
+
+MOMENTS_CTE = PLAYER_GAMES_CTE + """,
+moments AS (
+  SELECT league, player, avg(fp) AS fp_mean, coalesce(stddev_samp(fp), 1.0) AS fp_std
+  FROM player_games GROUP BY league, player
+), profiles AS (
+  SELECT league, player, count(*) AS games, avg(pts) AS pts, avg(trb) AS trb, avg(ast) AS ast,
+    avg(stl) AS stl, avg(blk) AS blk, avg(tov) AS tov, avg(fp) AS fp
+  FROM player_games GROUP BY league, player
+)"""
+
+PLAYER_PROFILES = f"WITH {MOMENTS_CTE} SELECT * FROM profiles"
+
+PLAYER_MOMENTS = f"WITH {MOMENTS_CTE} SELECT * FROM moments"
+
+PLAYER_ZSCORE = f"""WITH {MOMENTS_CTE}
+SELECT g.league, g.game_date, g.team, g.player, g.opp,
+  CASE WHEN m.fp_std = 0 THEN NULL ELSE (g.fp - m.fp_mean) / m.fp_std END AS z
+FROM player_games g JOIN moments m ON g.league = m.league AND g.player = m.player"""
+
+QUALIFIED_PLAYERS = f"WITH {MOMENTS_CTE} SELECT league, player, fp_mean FROM moments WHERE fp_mean > 15"
+
+NORMALIZE_PROFILES = f"""WITH {MOMENTS_CTE},
+q AS (
+  SELECT p.*, sqrt(p.pts * p.pts + p.trb * p.trb + p.ast * p.ast + p.stl * p.stl + p.blk * p.blk
+    + p.tov * p.tov + p.fp * p.fp) AS norm
+  FROM profiles p JOIN moments m ON p.league = m.league AND p.player = m.player
+  WHERE m.fp_mean > 15
+)
+SELECT league, player, [pts / norm, trb / norm, ast / norm, stl / norm, blk / norm, tov / norm, fp / norm] AS vector
+FROM q"""
