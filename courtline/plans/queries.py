@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
-from courtline.operators import archetypes, box, features, games, lineups, projections, ratings, rosters, saved
+from courtline.operators import archetypes, box, features, games, lineups, pages, projections, ratings, rosters, saved
+from courtline.sources.html import html_table_rows as _html_table_rows
 from courtline.session import work_path
 from courtline.sources.landed import Landed
 
@@ -405,3 +406,34 @@ def defense_vs_archetype(spark: SparkSession, root: str) -> DataFrame:
     """How each opponent shifts each archetype's output: median z-score and games counted."""
     t = Landed(spark, root)
     return archetypes.median_performance(_zscores(t), _archetypes(t))
+
+
+# ---------------------------------------------------------------- stored pages
+
+def html_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored page split into table rows with cell texts."""
+    rows = _html_table_rows(Landed(spark, root).page_store, ["page_id"])
+    return rows.select("page_id", "n_tables", "table_idx", "section", "row_idx", "cells")
+
+
+def page_scoreboard_games(spark: SparkSession, root: str) -> DataFrame:
+    """Games parsed from stored scoreboard pages."""
+    t = Landed(spark, root)
+    return pages.page_scoreboard_games(t.page_store, t.team_map)
+
+
+def page_box_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scored player-games parsed from stored box-score pages."""
+    t = Landed(spark, root)
+    return pages.page_box_scores(t.page_store, pages.page_scoreboard_games(t.page_store, t.team_map))
+
+
+def page_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Typed projection pool parsed from stored projection pages."""
+    return pages.page_projections(Landed(spark, root).page_store)
+
+
+def refresh_game_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored team-games plus those of stored scoreboard pages for days not yet stored."""
+    t = Landed(spark, root)
+    return pages.refresh_game_history(t.scoreboard_lines, t.page_store, t.team_map)
