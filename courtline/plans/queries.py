@@ -16,6 +16,7 @@ from courtline.functions.names import with_name_key
 from courtline.operators import archetypes, box, features, games, lineups, pages, projections, ratings, rosters, saved
 from courtline.sources.html import html_table_rows as _html_table_rows
 from courtline.session import work_path
+from courtline.streaming import ingest as streams
 from courtline.sources.landed import Landed
 
 
@@ -437,3 +438,28 @@ def refresh_game_history(spark: SparkSession, root: str) -> DataFrame:
     """Stored team-games plus those of stored scoreboard pages for days not yet stored."""
     t = Landed(spark, root)
     return pages.refresh_game_history(t.scoreboard_lines, t.page_store, t.team_map)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_scoreboard_games(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the games stream over everything landed so far and return the maintained games table."""
+    t = Landed(spark, root)
+    store = store or work_path(spark, "stream-scoreboard-games")
+    streams.start_scoreboard_games(spark, root, t.team_map, store, f"{store}/_checkpoint").awaitTermination()
+    return streams.read_games(spark, store)
+
+
+def stream_box_scores(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the player-game stream over everything landed so far and return the maintained table."""
+    t = Landed(spark, root)
+    store = store or work_path(spark, "stream-box-scores")
+    streams.start_box_scores(spark, root, t.team_map, store, f"{store}/_checkpoint").awaitTermination()
+    return streams.read_player_games(spark, store)
+
+
+def stream_projections(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the projection stream over everything landed so far and return the maintained pool."""
+    store = store or work_path(spark, "stream-projections")
+    streams.start_projections(spark, root, store, f"{store}/_checkpoint").awaitTermination()
+    return streams.read_pool(spark, store)
