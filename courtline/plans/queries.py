@@ -60,7 +60,7 @@ def _prepared(t: Landed) -> DataFrame:
     return projections.prepare_projections(_pool(t), _rosters(t), t.name_aliases)
 
 
-def _lineup_pool(t: Landed) -> DataFrame:
+def lineup_pool(t: Landed) -> DataFrame:
     return lineups.lineup_pool(_prepared(t))
 
 
@@ -77,7 +77,7 @@ def _defense_scores(t: Landed) -> DataFrame:
     return ratings.fp_defense_scores(_team_game_fp(t), game_days)
 
 
-def _features(t: Landed) -> DataFrame:
+def lineup_features(t: Landed) -> DataFrame:
     """Current saved lineup rows with every lineup column and the six features."""
     slate_ratings = _slate_ratings(t)
     context = features.slate_context(_pool(t), slate_ratings)
@@ -268,19 +268,19 @@ def saved_lineup_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def best_lineup(spark: SparkSession, root: str) -> DataFrame:
     """The highest-projected capped lineup of every slate."""
-    return lineups.best_lineup(_lineup_pool(Landed(spark, root)))
+    return lineups.best_lineup(lineup_pool(Landed(spark, root)))
 
 
 def generate_lineups(spark: SparkSession, root: str) -> DataFrame:
     """25 successive capped lineups per slate with decaying working points."""
-    return lineups.generate_lineups(_lineup_pool(Landed(spark, root)))
+    return lineups.generate_lineups(lineup_pool(Landed(spark, root)))
 
 
 def slate_feasibility(spark: SparkSession, root: str) -> DataFrame:
     """Cheapest lineup cost of every slate and whether it fits under the cap."""
     t = Landed(spark, root)
     slates = _pool(t).select("league", "slate_date").distinct()
-    return lineups.slate_feasibility(_lineup_pool(t), slates)
+    return lineups.slate_feasibility(lineup_pool(t), slates)
 
 
 # ---------------------------------------------------------------- ratings and features
@@ -313,12 +313,12 @@ def slate_context(spark: SparkSession, root: str) -> DataFrame:
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
     """Six matchup features for every current saved lineup row."""
-    return _features(Landed(spark, root)).select(*features.BUILD_FEATURES_COLUMNS)
+    return lineup_features(Landed(spark, root)).select(*features.BUILD_FEATURES_COLUMNS)
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen model inputs of every current saved lineup row, as one vector."""
-    return features.feature_vectors(_features(Landed(spark, root)))
+    return features.feature_vectors(lineup_features(Landed(spark, root)))
 
 
 def projected_vs_actual(spark: SparkSession, root: str) -> DataFrame:
@@ -463,3 +463,12 @@ def stream_projections(spark: SparkSession, root: str, store: str | None = None)
     store = store or work_path(spark, "stream-projections")
     streams.start_projections(spark, root, store, f"{store}/_checkpoint").awaitTermination()
     return streams.read_pool(spark, store)
+
+
+# ---------------------------------------------------------------- the daily run
+
+def daily_slate_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the daily job for every league's newest slate; returns that slate's lineups with features."""
+    from courtline.plans.jobs import daily_slate_run as run
+
+    return run(spark, root, out or work_path(spark, "daily-slate-run"))
