@@ -20,16 +20,22 @@ def latest_fetch(
     page_keys: Sequence[str],
     slot_keys: Sequence[str] | None = None,
     ts: str = "fetched_at",
+    dedupe_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows of each page's latest ``ts``.
 
-    With ``slot_keys`` the rows are first reduced to one per
-    ``page_keys + slot_keys + ts`` (identical repeated landings count once);
-    without, repeated rows of the latest fetch all stay.
+    With ``slot_keys`` repeated landings count once: rows of the latest fetch
+    are made distinct (landed copies are identical rows, so the whole row is
+    the key; pass ``dedupe_on`` when extra columns tell copies apart).  The
+    filter runs first, so only current rows reach the de-duplication, whose
+    partial aggregation collapses copies before they are shuffled.  Without
+    ``slot_keys`` repeated rows of the latest fetch all stay.
     """
     page_keys = list(page_keys)
-    rows = df
-    if slot_keys is not None:
-        rows = rows.dropDuplicates(page_keys + list(slot_keys) + [ts])
     newest = df.groupBy(*page_keys).agg(F.max(ts).alias(ts))
-    return rows.join(newest, on=page_keys + [ts], how="left_semi")
+    rows = df.join(newest, on=page_keys + [ts], how="left_semi")
+    if slot_keys is None:
+        return rows
+    if dedupe_on is not None:
+        return rows.dropDuplicates(list(dedupe_on))
+    return rows.distinct()

@@ -79,7 +79,9 @@ def upsert_current(spark: SparkSession, store: str, name: str, batch: DataFrame)
     touched = batch.select(*parts).distinct()
     stored = read_current(spark, store, name).join(touched, parts, "left_semi")
     both = stored.unionByName(batch.select(*stored.columns)).dropDuplicates(ROW_ID)
-    merged = latest_fetch(both, PAGE_KEYS[name], SLOT_KEYS[name])
+    slots = SLOT_KEYS[name]
+    dedupe_on = None if slots is None else PAGE_KEYS[name] + slots + ["fetched_at"]
+    merged = latest_fetch(both, PAGE_KEYS[name], slots, dedupe_on=dedupe_on)
     # Materialise before overwriting the partitions it was read from.
     merged = merged.checkpoint(eager=True)
     _overwrite(merged, f"{store}/current/{name}", parts)
