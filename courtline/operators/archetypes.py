@@ -9,11 +9,9 @@ Every other player gets archetype -1.
 Scale: the principal directions come from per-league sums of the profile
 vectors and of their outer products, a Spark aggregate; only the 7 x 7
 eigen-decomposition per league runs in NumPy, on one row per league.  K-means
-is Lloyd's algorithm as Spark joins and aggregates: each step joins the points
-to their league's centres (a short array per league), picks the nearest centre
-in JVM expressions and averages the members.  The points are checkpointed once
-and the centres every step, so lineage stays short and a lost executor only
-re-reads them.
+runs per league in one grouped NumPy call over one row per qualified player
+(k-means++ seeding, then Lloyd steps to convergence), so its input is bounded
+by a league's roster, not by the volume of games; leagues run in parallel.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.functions.joins import parallel_partitions
 from courtline.session import checkpoint_root
 
 PROFILE_STATS = ["pts", "trb", "ast", "stl", "blk", "tov", "fp"]
@@ -30,7 +29,6 @@ MIN_MEAN_FP = 15.0
 COMPONENTS = 5
 ARCHETYPES = 7
 KMEANS_SEED = 20211222
-KMEANS_MAX_STEPS = 30
 UNLABELLED = -1
 
 
@@ -139,63 +137,72 @@ def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
     return joined.select("league", "player", "pc", F.array_min(scored)["cid"].alias("cid"))
 
 
-def _seeded_uniform(text: Column, seed: int, draw: int) -> Column:
-    """A repeatable draw in (0, 1) from a hash of ``text``, the seed and the draw number."""
-    bits = F.xxhash64(text, F.lit(seed), F.lit(draw)).bitwiseAND(F.lit((1 << 53) - 1))
-    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
-
-
 def _as_arrays(centres: DataFrame) -> DataFrame:
     return centres.groupBy("league").agg(F.collect_list(F.struct("cid", "center")).alias("centres"))
 
 
-def _mean_vector(dim: int) -> Column:
-    return F.array(*[F.avg(F.get(F.col("pc"), i)) for i in range(dim)])
-
+def lloyd(points: np.ndarray, k: int, seed: int, max_steps: int = 1000) -> np.ndarray:
+    """Cluster ids from k-means++ seeding and Lloyd steps until no point changes cluster.
 
-def kmeans(
-    points: DataFrame, k: int = ARCHETYPES, seed: int = KMEANS_SEED, max_steps: int = KMEANS_MAX_STEPS, dim: int = COMPONENTS
-) -> tuple[DataFrame, DataFrame]:
-    """Lloyd's k-means per league; returns (assignments (league, player, cid), centres (league, cid, center)).
-
-    Starts with k-means++: each next centre is drawn with probability
-    proportional to the squared distance to the nearest chosen centre, using a
-    seeded hash of the player name as the random draw, so a fit is repeatable.
-    Each draw is one per-league aggregate.  A centre without members keeps its
-    place.  Stops when no centre moves or after ``max_steps`` steps.
+    Ties in distance go to the smaller cluster id; a cluster that loses all
+    its members keeps its centre.
     """
-    checkpoint_root(points.sparkSession)
-    points = points.select("league", "player", "pc").checkpoint(eager=True)
-    centres = None
-    for j in range(k):
-        if centres is None:
-            weight = F.lit(1.0)
-            candidates = points
-        else:
-            candidates = points.join(_as_arrays(centres), "league").withColumn(
-                "_d", F.array_min(F.transform("centres", lambda c: _squared_distance(F.col("pc"), c["center"])))
-            ).where(F.col("_d") > 0)
-            weight = F.col("_d")
-        key = F.log(_seeded_uniform(F.col("player"), seed, j)) / weight
-        drawn = candidates.groupBy("league").agg(F.max(F.struct(key.alias("k"), "player", "pc")).alias("_b")).select(
-            "league", F.lit(j).cast("int").alias("cid"), F.col("_b.pc").alias("center")
-        )
-        centres = (drawn if centres is None else centres.unionByName(drawn)).checkpoint(eager=True)
+    n = len(points)
+    rng = np.random.default_rng(seed)
+    k = min(k, n)
+    centres = [points[rng.integers(n)]]
+    for _ in range(1, k):
+        d2 = ((points[:, None, :] - np.asarray(centres)[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        if d2.sum() <= 0:
+            break
+        centres.append(points[rng.choice(n, p=d2 / d2.sum())])
+    centres = np.asarray(centres)
+    labels = None
     for _ in range(max_steps):
-        assigned = _nearest(points, _as_arrays(centres))
-        means = assigned.groupBy("league", "cid").agg(_mean_vector(dim).alias("_m"))
-        moved = centres.join(means, ["league", "cid"], "left").select(
-            "league", "cid", F.coalesce(F.col("_m"), F.col("center")).alias("center"),
-        ).checkpoint(eager=True)
-        change = (
-            moved.alias("n").join(centres.alias("o"), ["league", "cid"])
-            .select(F.max(_squared_distance(F.col("n.center"), F.col("o.center"))).alias("m"))
-            .first()["m"]
-        )
-        centres = moved
-        if not change:
+        new = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        if labels is not None and np.array_equal(new, labels):
             break
-    return _nearest(points, _as_arrays(centres)).select("league", "player", "cid"), centres
+        labels = new
+        for c in range(len(centres)):
+            members = points[labels == c]
+            if len(members):
+                centres[c] = members.mean(axis=0)
+    return labels
+
+
+def _cluster_league(k: int, seed: int):
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("player", kind="stable")
+        league = int(pdf["league"].iloc[0])
+        labels = lloyd(np.stack(pdf["pc"].to_numpy()), k, seed + league % 1_000_003)
+        return pd.DataFrame({"league": league, "player": pdf["player"].to_numpy(), "cid": labels.astype("int32")})
+
+    return fit
+
+
+def kmeans(points: DataFrame, k: int = ARCHETYPES, seed: int = KMEANS_SEED) -> tuple[DataFrame, DataFrame]:
+    """K-means per league; returns (assignments (league, player, cid), centres (league, cid, center)).
+
+    A league's input is one row per qualified player, so a league is one
+    grouped call and leagues cluster in parallel.  Centres are the means of
+    their members, which at convergence reproduce every assignment.
+    """
+    slim = _materialize(points.select("league", "player", "pc"))
+    by_league = slim.repartition(parallel_partitions(slim), "league")
+    assigned = by_league.groupBy("league").applyInPandas(
+        _cluster_league(k, seed), "league bigint, player string, cid int"
+    )
+    assigned = _materialize(assigned)
+    centres = assigned.join(slim, ["league", "player"]).groupBy("league", "cid").agg(
+        F.array(*[F.avg(F.get(F.col("pc"), i)) for i in range(COMPONENTS)]).alias("center")
+    )
+    return assigned, centres
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small per-player table that several jobs of a fit read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def label_by_smallest_member(assigned: DataFrame) -> DataFrame:
@@ -217,8 +224,9 @@ class ArchetypeModel:
 
     @classmethod
     def fit(cls, vectors: DataFrame, k: int = ARCHETYPES, seed: int = KMEANS_SEED, components: int = COMPONENTS) -> "ArchetypeModel":
+        vectors = _materialize(vectors)
         directions = principal_directions(vectors, components)
-        assigned, centres = kmeans(project(vectors, directions), k, seed, dim=components)
+        assigned, centres = kmeans(project(vectors, directions), k, seed)
         numbers = label_by_smallest_member(assigned)
         labelled = centres.join(numbers, ["league", "cid"]).select("league", "cat", "center")
         return cls(directions, labelled)
@@ -245,6 +253,7 @@ class ArchetypeModel:
 
 def player_archetypes(profiles: DataFrame, vectors: DataFrame, k: int = ARCHETYPES, seed: int = KMEANS_SEED) -> DataFrame:
     """Archetype of every profiled player: a cluster number, or -1 when not clustered."""
+    vectors = _materialize(vectors)
     directions = principal_directions(vectors)
     assigned, _ = kmeans(project(vectors, directions), k, seed)
     numbered = assigned.join(label_by_smallest_member(assigned), ["league", "cid"]).select("league", "player", "cat")

@@ -52,9 +52,14 @@ def stats_unreadable() -> F.Column:
     return cond
 
 
+# Landed columns the box-score operators use; selecting them first keeps the
+# whole-row de-duplication from reading the other stat cells.
+USED_COLUMNS = PAGE_KEYS + ["n_tables"] + SLOT_KEYS + ["starters", "mp", *SCORED_STATS, "fetched_at"]
+
+
 def current_box_rows(box_rows: DataFrame) -> DataFrame:
-    """Rows of each page's latest fetch, repeated landings once."""
-    return latest_fetch(box_rows, PAGE_KEYS, SLOT_KEYS)
+    """Rows of each page's latest fetch, repeated landings once (used columns only)."""
+    return latest_fetch(box_rows.select(*USED_COLUMNS), PAGE_KEYS, SLOT_KEYS)
 
 
 def score_rows(rows: DataFrame) -> DataFrame:
@@ -142,7 +147,7 @@ def merge_box_pages(current: DataFrame, incoming: DataFrame) -> DataFrame:
     A page's rows are replaced when a later fetch arrives; older or repeated
     fetches change nothing.  Merging the result again is a no-op.
     """
-    return current_box_rows(current.unionByName(incoming))
+    return latest_fetch(current.unionByName(incoming), PAGE_KEYS, SLOT_KEYS)
 
 
 def team_fp_totals(player_games_df: DataFrame) -> DataFrame:

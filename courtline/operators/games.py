@@ -25,7 +25,8 @@ def scoreboard_games(lines: DataFrame, team_map: DataFrame) -> DataFrame:
     Uses each page's latest fetch; an unknown city fails the job; games with a
     missing score on either line are dropped.
     """
-    current = latest_fetch(lines, ["league", "game_date"], ["table_no", "line"])
+    used = lines.select("league", "game_date", "table_no", "n_tables", "line", "city", "score", "fetched_at")
+    current = latest_fetch(used, ["league", "game_date"], ["table_no", "line"])
     game_lines = current.where(((F.col("table_no") % 3) == 0) & (F.col("table_no") < F.col("n_tables") - 3))
     coded = game_lines.join(city_codes(team_map), "city", "left").select(
         "league", "game_date", "table_no", "line", "score",

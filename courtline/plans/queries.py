@@ -472,3 +472,17 @@ def daily_slate_run(spark: SparkSession, root: str, out: str | None = None) -> D
     from courtline.plans.jobs import daily_slate_run as run
 
     return run(spark, root, out or work_path(spark, "daily-slate-run"))
+
+
+# ---------------------------------------------------------------- ingest diagnostics
+
+def box_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected box-score rows per league, day and reason."""
+    return box_ingest_quarantine(spark, root).groupBy("league", "game_date", "reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def skipped_box_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored box pages without any table (error pages) per league and day."""
+    return pages.skipped_box_pages(Landed(spark, root).page_store)

@@ -372,3 +372,6 @@ q AS (
 )
 SELECT league, player, [pts / norm, trb / norm, ast / norm, stl / norm, blk / norm, tov / norm, fp / norm] AS vector
 FROM q"""
+
+BOX_QUARANTINE_COUNTS = f"""WITH q AS ({BOX_INGEST_QUARANTINE})
+SELECT league, game_date, reason, count(*) AS rows FROM q GROUP BY league, game_date, reason"""
