@@ -375,3 +375,136 @@ FROM q"""
 
 BOX_QUARANTINE_COUNTS = f"""WITH q AS ({BOX_INGEST_QUARANTINE})
 SELECT league, game_date, reason, count(*) AS rows FROM q GROUP BY league, game_date, reason"""
+
+
+def _rating_ctes(rows: str, keys: list[str], value: str, steps: int, stop: bool, prefix: str) -> str:
+    """Unrolled rating iteration over the CTE ``rows`` (keys..., offense, defense, value).
+
+    Produces CTEs ``{prefix}o{steps}`` (keys..., team, o) and ``{prefix}d{steps}``
+    (keys..., team, d).  With ``stop`` a fit whose residual test passes keeps its
+    values, which then pass the test again at every later step.
+    """
+    k = ", ".join(keys)
+
+    def on(a: str, b: str) -> str:
+        return " AND ".join(f"{a}.{x} = {b}.{x}" for x in keys)
+
+    p = prefix
+    parts = [
+        f"{p}o0 AS (SELECT {k}, offense AS team, avg({value}) AS o FROM {rows} GROUP BY {k}, offense)",
+        f"{p}d0 AS (SELECT {k}, defense AS team, avg({value}) AS d FROM {rows} GROUP BY {k}, defense)",
+    ]
+    sel = ", ".join(f"n.{x}" for x in keys)
+    for i in range(steps):
+        parts.append(
+            f"{p}r{i} AS (SELECT x.*, o.o AS ro, d.d AS rd FROM {rows} x "
+            f"JOIN {p}o{i} o ON {on('x', 'o')} AND x.offense = o.team "
+            f"JOIN {p}d{i} d ON {on('x', 'd')} AND x.defense = d.team)"
+        )
+        new_o = f"SELECT {k}, offense AS team, avg({value} + (ro - rd) / 2) AS o FROM {p}r{i} GROUP BY {k}, offense"
+        new_d = f"SELECT {k}, defense AS team, avg({value} + (rd - ro) / 2) AS d FROM {p}r{i} GROUP BY {k}, defense"
+        if stop:
+            parts.append(f"{p}s{i} AS (SELECT {k}, 2 * sum(abs(2 * {value} - ro - rd)) < 1 AS stop FROM {p}r{i} GROUP BY {k})")
+            parts.append(
+                f"{p}o{i + 1} AS (SELECT {sel}, n.team, CASE WHEN s.stop THEN q.o ELSE n.o END AS o FROM ({new_o}) n "
+                f"JOIN {p}o{i} q ON {on('n', 'q')} AND n.team = q.team JOIN {p}s{i} s ON {on('n', 's')})"
+            )
+            parts.append(
+                f"{p}d{i + 1} AS (SELECT {sel}, n.team, CASE WHEN s.stop THEN q.d ELSE n.d END AS d FROM ({new_d}) n "
+                f"JOIN {p}d{i} q ON {on('n', 'q')} AND n.team = q.team JOIN {p}s{i} s ON {on('n', 's')})"
+            )
+        else:
+            parts.append(f"{p}o{i + 1} AS ({new_o})")
+            parts.append(f"{p}d{i + 1} AS ({new_d})")
+    return ",\n".join(parts)
+
+
+def _rating_result(keys: list[str], steps: int, prefix: str) -> str:
+    k = ", ".join(f"t.{x}" for x in keys)
+    on_o = " AND ".join(f"t.{x} = o.{x}" for x in keys)
+    on_d = " AND ".join(f"t.{x} = d.{x}" for x in keys)
+    return (
+        f"SELECT {k}, t.team, o.o AS ortg, d.d AS drtg FROM "
+        f"(SELECT {', '.join(keys)}, team FROM {prefix}o{steps} UNION SELECT {', '.join(keys)}, team FROM {prefix}d{steps}) t "
+        f"LEFT JOIN {prefix}o{steps} o ON {on_o} AND t.team = o.team "
+        f"LEFT JOIN {prefix}d{steps} d ON {on_d} AND t.team = d.team"
+    )
+
+
+_HISTORY_PART = """
+hist_as_of AS (SELECT DISTINCT league, slate_date AS as_of FROM projection_rows),
+history AS (
+  SELECT a.league, a.as_of, g.game_date, g.offense, g.defense, g.score::DOUBLE AS score
+  FROM hist_as_of a JOIN team_games g ON a.league = g.league
+  WHERE g.game_date <= a.as_of - 1 AND g.game_date >= greatest(a.as_of - 16, DATE '2020-12-22')
+)"""
+
+_SLATE_RATINGS_PART = (
+    _rating_ctes("history", ["league", "as_of"], "score", 50, True, "sr_")
+    + f",\nslate_ratings AS ({_rating_result(['league', 'as_of'], 50, 'sr_')})"
+)
+
+_DEFENSE_PART = """
+fp_days AS (SELECT DISTINCT league, game_date AS as_of FROM games),
+fp_rows AS (
+  SELECT a.league, a.as_of, t.offense, t.defense, t.fp
+  FROM fp_days a JOIN team_game_fp t ON a.league = t.league
+  WHERE t.game_date BETWEEN a.as_of - 15 AND a.as_of
+),
+""" + _rating_ctes("fp_rows", ["league", "as_of"], "fp", 20, False, "fp_") + """,
+defense_scores AS (SELECT league, as_of, team AS defense, d AS drtg FROM fp_d20)"""
+
+_CONTEXT_PART = f"""
+slate_list AS (SELECT DISTINCT league, slate_date FROM pool),
+slate_teams AS (
+  SELECT DISTINCT league, slate_date, {_canonical('team')} AS team FROM pool WHERE team IS NOT NULL
+  UNION
+  SELECT DISTINCT league, slate_date, {_canonical('opp')} FROM pool WHERE opp IS NOT NULL
+), slate_context AS (
+  SELECT s.league, s.slate_date, avg(r.ortg) AS ortg, avg(r.drtg) AS drtg,
+    count(t.team) / 2.0::DOUBLE AS games
+  FROM slate_list s
+  LEFT JOIN slate_teams t ON s.league = t.league AND s.slate_date = t.slate_date
+  LEFT JOIN slate_ratings r ON t.league = r.league AND t.slate_date = r.as_of AND t.team = r.team
+  GROUP BY s.league, s.slate_date
+)"""
+
+_FEATURES_PART = f"""
+featured AS (
+  SELECT s.league, s.slate_date, s.round, s.name, {_canonical('s.team')} AS team, {_canonical('s.opp')} AS opp,
+    s.fp, s.cost, s.blk, s.stl, s.minutes, s.tov, s.reb, s.ast, s.value, s.pts
+  FROM saved_cur s
+), features AS (
+  SELECT f.*, c.ortg, c.drtg, c.games, own.ortg AS l_ortg, vs.drtg AS l_drtg, ds.drtg AS dscore
+  FROM featured f
+  LEFT JOIN slate_context c ON f.league = c.league AND f.slate_date = c.slate_date
+  LEFT JOIN slate_ratings own ON f.league = own.league AND f.slate_date = own.as_of AND f.team = own.team
+  LEFT JOIN slate_ratings vs ON f.league = vs.league AND f.slate_date = vs.as_of AND f.opp = vs.team
+  LEFT JOIN defense_scores ds ON f.league = ds.league AND f.slate_date - 1 = ds.as_of AND f.opp = ds.defense
+)"""
+
+TEAM_RATINGS = (
+    f"WITH {TEAM_GAMES_CTE},\nseason AS (SELECT league, offense, defense, score::DOUBLE AS score FROM team_games),\n"
+    + _rating_ctes("season", ["league"], "score", 50, True, "tr_")
+    + "\n"
+    + _rating_result(["league"], 50, "tr_")
+)
+
+TEAM_RATINGS_ALL_DATES = f"WITH {TEAM_GAMES_CTE}, {_HISTORY_PART}, {_SLATE_RATINGS_PART} SELECT * FROM slate_ratings"
+
+FP_DEFENSE_SCORES = f"WITH {PLAYER_GAMES_CTE}, {_DEFENSE_PART} SELECT * FROM defense_scores"
+
+SLATE_CONTEXT = f"WITH {TEAM_GAMES_CTE}, {_HISTORY_PART}, {_SLATE_RATINGS_PART}, {POOL_CTE}, {_CONTEXT_PART} SELECT * FROM slate_context"
+
+_ALL_FEATURES = (
+    f"WITH {PLAYER_GAMES_CTE}, {_HISTORY_PART}, {_SLATE_RATINGS_PART}, {_DEFENSE_PART}, "
+    f"{POOL_CTE}, {_CONTEXT_PART}, {SAVED_CTE}, {_FEATURES_PART}"
+)
+
+BUILD_FEATURES = f"""{_ALL_FEATURES}
+SELECT league, slate_date, round, name, team, opp, fp, cost, ortg, drtg, games, l_ortg, l_drtg, dscore FROM features"""
+
+FEATURE_MATRIX = f"""{_ALL_FEATURES}
+SELECT league, slate_date, round, name,
+  [blk, cost, drtg, games, stl, l_drtg, minutes, l_ortg, tov, reb, ast, value, fp, ortg, pts, dscore]::DOUBLE[] AS features
+FROM features"""
