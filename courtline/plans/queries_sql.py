@@ -508,3 +508,33 @@ FEATURE_MATRIX = f"""{_ALL_FEATURES}
 SELECT league, slate_date, round, name,
   [blk, cost, drtg, games, stl, l_drtg, minutes, l_ortg, tov, reb, ast, value, fp, ortg, pts, dscore]::DOUBLE[] AS features
 FROM features"""
+
+# The streams end equal to the batch jobs over the same tables.
+STREAM_BOX_SCORES = INGEST_BOX_SCORES
+STREAM_SCOREBOARD_GAMES = SCOREBOARD_GAMES
+STREAM_PROJECTIONS = INGEST_PROJECTIONS
+
+SLATE_FEASIBILITY = f"""WITH {PREPARED_CTE},
+eligible AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY league, slate_date, name
+    ORDER BY fp DESC, cost ASC, pos DESC, team DESC, opp DESC, player_team DESC, loc DESC) AS pick
+  FROM prepared
+  WHERE pos IN ('PG', 'SG', 'SF', 'PF', 'C') AND fp IS NOT NULL AND cost IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY league, slate_date, pos ORDER BY cost, name) AS r
+  FROM eligible WHERE pick = 1
+), quota AS (
+  SELECT * FROM (VALUES ('PG', 2), ('SG', 2), ('SF', 2), ('PF', 2), ('C', 1)) AS q(pos, n)
+), per_pos AS (
+  SELECT r.league, r.slate_date, r.pos, sum(r.cost) AS c, count(*) AS k, max(q.n) AS n
+  FROM ranked r JOIN quota q ON r.pos = q.pos WHERE r.r <= q.n
+  GROUP BY r.league, r.slate_date, r.pos
+), per_slate AS (
+  SELECT league, slate_date, sum(c) AS c, count(*) FILTER (WHERE k = n) AS full_positions
+  FROM per_pos GROUP BY league, slate_date
+), pool_slates AS (SELECT DISTINCT league, slate_date FROM pool)
+SELECT s.league, s.slate_date,
+  CASE WHEN p.full_positions = 5 THEN p.c::BIGINT END AS min_cost,
+  coalesce(p.full_positions = 5 AND p.c <= 60000, false) AS feasible
+FROM pool_slates s LEFT JOIN per_slate p ON s.league = p.league AND s.slate_date = p.slate_date"""
