@@ -79,3 +79,19 @@ def test_daily_run_writes_lineups_and_features(spark, scratch):
     assert lineups.count() == 25 * 9 == len(rows)
     results = read_daily(spark, f"{out}/player_games", jobs.PLAYER_GAMES, "game_date")
     assert {r.game_date for r in results.collect()} == {run_date - dt.timedelta(days=1)}
+
+
+def test_daily_run_on_a_landed_slate_matches_the_batch_jobs(spark, scratch):
+    root = sf_dir("sf0.001")
+    slate = queries.ingest_projections(spark, root).select("league", "slate_date").distinct().orderBy("slate_date").collect()[10]
+    run_dates = spark.createDataFrame([(slate.league, slate.slate_date)], "league BIGINT, run_date DATE")
+    featured = jobs.daily_slate_run(spark, root, os.path.join(scratch, "daily"), run_dates)
+    stored = read_daily(spark, os.path.join(scratch, "daily", "lineups"), jobs.LINEUPS, "slate_date")
+    expected = queries.generate_lineups(spark, root).where(
+        (F.col("league") == slate.league) & (F.col("slate_date") == slate.slate_date)
+    )
+    assert _rows(stored) == _rows(expected)
+    context = queries.slate_context(spark, root).where(F.col("slate_date") == slate.slate_date).first()
+    got = featured.select("ortg", "drtg", "games").distinct().collect()
+    assert len(got) == 1
+    assert (got[0].ortg, got[0].drtg, got[0].games) == (context.ortg, context.drtg, context.games)
