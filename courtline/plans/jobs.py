@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
-from courtline.operators import box, features, games, lineups, pages, projections, ratings, rosters
+from courtline.operators import box, features, games, lineups, pages, projections, ratings, rosters, saved
 from courtline.plans import queries
 from courtline.sources.daily import read_daily, write_daily
 from courtline.sources.landed import SCHEMAS, Landed
@@ -175,6 +175,24 @@ def build_features_job(spark: SparkSession, root: str, out: str) -> None:
     write_daily(rows, f"{out}/features", "slate_date", slates)
 
 
+EVALUATION = (
+    "league BIGINT, slate_date DATE, round INT, name STRING, team STRING, opp STRING, player_team STRING, "
+    "loc STRING, fp DOUBLE, actual DOUBLE"
+)
+
+
+def projected_vs_actual_job(spark: SparkSession, root: str, out: str) -> None:
+    """Saved lineups with actual points into ``<out>/evaluation``, one folder per slate date.
+
+    Rows are written by slate date, then name, then round.
+    """
+    t = Landed(spark, root)
+    compared = features.projected_vs_actual(
+        saved.latest_saved_lineups(t.saved_lineups), queries.player_games_of(t), t.name_aliases
+    )
+    write_daily(compared, f"{out}/evaluation", "slate_date", sort_by=["name", "round"])
+
+
 # ---------------------------------------------------------------- the daily run
 
 def _window(df: DataFrame, date_col: str, run_dates: DataFrame, days_before: int, days_after: int = 0) -> DataFrame:

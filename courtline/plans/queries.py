@@ -34,6 +34,11 @@ def _player_games(t: Landed) -> DataFrame:
     return box.ingest_box_scores(t.box_rows, _games(t))
 
 
+def player_games_of(t: Landed) -> DataFrame:
+    """Scored player-games of the landed tables."""
+    return _player_games(t)
+
+
 def _team_game_fp(t: Landed) -> DataFrame:
     return box.team_game_fp(_team_games(t), box.team_fp_totals(_player_games(t)))
 

@@ -95,3 +95,17 @@ def test_daily_run_on_a_landed_slate_matches_the_batch_jobs(spark, scratch):
     got = featured.select("ortg", "drtg", "games").distinct().collect()
     assert len(got) == 1
     assert (got[0].ortg, got[0].drtg, got[0].games) == (context.ortg, context.drtg, context.games)
+
+
+def test_evaluation_is_written_in_date_name_round_order(spark, scratch):
+    root = sf_dir("sf0.001")
+    out = os.path.join(scratch, "eval")
+    jobs.projected_vs_actual_job(spark, root, out)
+    folders = sorted(f for f in os.listdir(os.path.join(out, "evaluation")) if f.startswith("league="))
+    day_dirs = sorted(os.listdir(os.path.join(out, "evaluation", folders[0])))
+    first_day = os.path.join(out, "evaluation", folders[0], [d for d in day_dirs if d.startswith("slate_date=")][0])
+    part = spark.read.parquet(first_day).collect()
+    present = [(r.name, r["round"]) for r in part if r.present]
+    assert present and present == sorted(present, key=lambda x: (x[0].encode(), x[1]))
+    stored = read_daily(spark, os.path.join(out, "evaluation"), jobs.EVALUATION, "slate_date")
+    assert _rows(stored) == _rows(queries.projected_vs_actual(spark, root))
