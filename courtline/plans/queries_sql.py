@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``queries``.
+"""Plain SQL statements (DuckDB dialect) of what the jobs in ``queries`` return.
 
 Each constant states, in plain SQL over the landed tables registered as views
 under their own names, what the job of the same name returns.  The tests run

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the SQL in DuckDB.
+"""Every job with an SQL statement returns the same rows as that SQL run in DuckDB.
 
 Runs on the smallest tables and on the copy with nulls, repeated rows and
 repeated keys.
