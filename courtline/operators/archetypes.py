@@ -137,10 +137,6 @@ def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
     return joined.select("league", "player", "pc", F.array_min(scored)["cid"].alias("cid"))
 
 
-def _as_arrays(centres: DataFrame) -> DataFrame:
-    return centres.groupBy("league").agg(F.collect_list(F.struct("cid", "center")).alias("centres"))
-
-
 def lloyd(points: np.ndarray, k: int, seed: int, max_steps: int = 1000) -> np.ndarray:
     """Cluster ids from k-means++ seeding and Lloyd steps until no point changes cluster.
 

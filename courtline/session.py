@@ -7,7 +7,6 @@ setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,12 +68,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

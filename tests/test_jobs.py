@@ -109,3 +109,13 @@ def test_evaluation_is_written_in_date_name_round_order(spark, scratch):
     assert present and present == sorted(present, key=lambda x: (x[0].encode(), x[1]))
     stored = read_daily(spark, os.path.join(out, "evaluation"), jobs.EVALUATION, "slate_date")
     assert _rows(stored) == _rows(queries.projected_vs_actual(spark, root))
+
+
+def test_lookup_round_trip(spark, scratch):
+    from courtline.sources.daily import read_lookup, write_lookup
+
+    root = sf_dir("sf0.001")
+    rosters = queries.update_rosters(spark, root)
+    path = os.path.join(scratch, "rosters_csv")
+    write_lookup(rosters, path)
+    assert _rows(read_lookup(spark, path, jobs.ROSTERS)) == _rows(rosters)
