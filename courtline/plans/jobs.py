@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from courtline.functions.names import with_name_key
 from courtline.operators import box, features, games, lineups, pages, projections, ratings, rosters, saved
 from courtline.plans import queries
-from courtline.sources.daily import read_daily, write_daily
+from courtline.sources.daily import read_daily, union_batches, write_daily
 from courtline.sources.landed import SCHEMAS, Landed
 
 PLAYER_GAMES = (
@@ -175,6 +175,11 @@ def build_features_job(spark: SparkSession, root: str, out: str) -> None:
     write_daily(rows, f"{out}/features", "slate_date", slates)
 
 
+PROJECTIONS = (
+    "league BIGINT, slate_date DATE, player STRING, pos STRING, team STRING, opp STRING, game STRING, "
+    "fp DOUBLE, cost INT, value DOUBLE, minutes DOUBLE, pts DOUBLE, reb DOUBLE, ast DOUBLE, stl DOUBLE, "
+    "blk DOUBLE, tov DOUBLE, is_pg INT, is_sg INT, is_sf INT, is_pf INT, is_c INT"
+)
 EVALUATION = (
     "league BIGINT, slate_date DATE, round INT, name STRING, team STRING, opp STRING, player_team STRING, "
     "loc STRING, fp DOUBLE, actual DOUBLE"
@@ -236,7 +241,7 @@ def daily_slate_run(spark: SparkSession, root: str, out: str, run_dates: DataFra
     page_results = pages.page_box_scores(store, page_games).join(
         landed_results.select("league", "game_date").distinct(), ["league", "game_date"], "left_anti"
     )
-    results = landed_results.unionByName(page_results).checkpoint(eager=True)
+    results = union_batches([landed_results, page_results]).checkpoint(eager=True)
     write_daily(results.join(yesterday, ["league", "game_date"], "left_semi"), f"{out}/player_games", "game_date", yesterday)
     write_daily(all_games.join(yesterday, ["league", "game_date"], "left_semi"), f"{out}/game_history", "game_date", yesterday)
 
@@ -254,7 +259,7 @@ def daily_slate_run(spark: SparkSession, root: str, out: str, run_dates: DataFra
     page_pool = pages.page_projections(store).join(today, ["league", "slate_date"], "left_semi").join(
         landed_pool.select("league", "slate_date").distinct(), ["league", "slate_date"], "left_anti"
     )
-    pool = landed_pool.unionByName(page_pool).checkpoint(eager=True)
+    pool = union_batches([landed_pool, page_pool]).checkpoint(eager=True)
     write_daily(pool, f"{out}/projections", "slate_date", today)
 
     # today's lineups and their features

@@ -119,3 +119,19 @@ def test_lookup_round_trip(spark, scratch):
     path = os.path.join(scratch, "rosters_csv")
     write_lookup(rosters, path)
     assert _rows(read_lookup(spark, path, jobs.ROSTERS)) == _rows(rosters)
+
+
+def test_dated_csv_archive(spark, scratch):
+    from courtline.sources.daily import read_dated_csv
+
+    folder = os.path.join(scratch, "stats")
+    os.makedirs(folder)
+    # made-up daily files for the test; one file name carries no date
+    for day, rows in (("2021-01-05", "A,10\nB,20\n"), ("2021-01-07", "C,30\n"), ("2021-01-09", "D,40\n")):
+        with open(os.path.join(folder, f"stats_{day}.csv"), "w") as f:
+            f.write("player,fp\n" + rows)
+    with open(os.path.join(folder, "stats_latest.csv"), "w") as f:
+        f.write("player,fp\nZ,1\n")
+    got = read_dated_csv(spark, folder, "stats", "player STRING, fp DOUBLE", "date", dt.date(2021, 1, 5), dt.date(2021, 1, 8))
+    assert _rows(got) == [("A", 10.0, dt.date(2021, 1, 5)), ("B", 20.0, dt.date(2021, 1, 5)), ("C", 30.0, dt.date(2021, 1, 7))]
+    assert read_dated_csv(spark, folder, "stats", "player STRING, fp DOUBLE", "date", dt.date(2021, 1, 9), dt.date(2021, 1, 8)).count() == 0
