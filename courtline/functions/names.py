@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from courtline.functions.joins import bounded_broadcast
+from courtline.session import ship_package
 
 # name_aliases is a short fixed list of alternative spellings.
 ALIASES_MAX_ROWS = 100_000
@@ -46,6 +47,7 @@ def key_from_unaccented(name: Column) -> Column:
 
 def with_name_key(df: DataFrame, name_col: str, aliases: DataFrame, out: str = "name_key") -> DataFrame:
     """Add the join key of ``name_col`` as column ``out``."""
+    ship_package(df.sparkSession)
     lookup = bounded_broadcast(
         aliases.select(F.col("alias").alias("_alias"), F.col("name").alias("_alias_name")),
         ALIASES_MAX_ROWS,

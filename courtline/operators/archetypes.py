@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.joins import parallel_partitions
-from courtline.session import checkpoint_root
+from courtline.session import checkpoint_root, ship_package
 
 PROFILE_STATS = ["pts", "trb", "ast", "stl", "blk", "tov", "fp"]
 MIN_MEAN_FP = 15.0
@@ -99,6 +99,7 @@ def _eigen_directions(k: int, dim: int):
 
 def principal_directions(vectors: DataFrame, k: int = COMPONENTS) -> DataFrame:
     """Per league with at least ``k`` players: mean vector and the ``k`` leading directions."""
+    ship_package(vectors.sparkSession)
     dim = len(PROFILE_STATS)
     v = F.col("vector")
     moments = vectors.groupBy("league").agg(
@@ -183,6 +184,7 @@ def kmeans(points: DataFrame, k: int = ARCHETYPES, seed: int = KMEANS_SEED) -> t
     grouped call and leagues cluster in parallel.  Centres are the means of
     their members, which at convergence reproduce every assignment.
     """
+    ship_package(points.sparkSession)
     slim = _materialize(points.select("league", "player", "pc"))
     by_league = slim.repartition(parallel_partitions(slim), "league")
     assigned = by_league.groupBy("league").applyInPandas(

@@ -7,8 +7,10 @@ setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,36 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's executors.
+
+    Operators that run Python on executors (pandas UDFs, grouped pandas calls,
+    ``mapInArrow``) call this before building their plan.  The package's
+    source files are zipped once per application on the driver and added
+    with ``addPyFile``, which Spark distributes to every executor (as
+    ``--py-files`` would); this is harmless when the package is also installed
+    on the workers.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import courtline
+
+    package_dir = os.path.dirname(os.path.abspath(courtline.__file__))
+    folder = tempfile.mkdtemp(prefix="courtline-code-")
+    archive = os.path.join(folder, "courtline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(package_dir):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
