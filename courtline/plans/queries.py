@@ -1,8 +1,9 @@
 """Named jobs over a folder of landed tables.
 
-Each function takes a session and the folder holding the landed Parquet tables
-and returns the job's result as a DataFrame (nothing is collected).  Shared
-intermediate results are built by the ``_``-prefixed helpers below.
+Each job takes a session and the folder holding the landed Parquet tables
+and returns its result as a DataFrame (nothing is collected).  The building
+blocks at the top are functions of one ``Landed`` set of tables, shared by
+the jobs and by ``courtline.plans.jobs``.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
 from courtline.operators import archetypes, box, features, games, lineups, pages, projections, ratings, rosters, saved
-from courtline.sources.html import html_table_rows as _html_table_rows
 from courtline.session import work_path
-from courtline.streaming import ingest as streams
+from courtline.sources.html import html_table_rows as _html_table_rows
 from courtline.sources.landed import Landed
+from courtline.streaming import ingest as streams
 
 
 # ---------------------------------------------------------------- helpers
@@ -66,6 +67,7 @@ def _prepared(t: Landed) -> DataFrame:
 
 
 def lineup_pool(t: Landed) -> DataFrame:
+    """Eligible, de-duplicated players of every slate, ready for lineup selection."""
     return lineups.lineup_pool(_prepared(t))
 
 
