@@ -113,3 +113,28 @@ def test_orientation(spark):
         "Bo Roe": ("Away", "BOS", "GSW", "BOS"),
         "Cy Poe": ("Away", "BOS", "GSW", "UNK"),
     }
+
+
+def _python_key(raw, aliases):
+    import unicodedata
+
+    name = aliases.get(raw, raw)
+    stripped = "".join(ch for ch in unicodedata.normalize("NFD", name) if unicodedata.category(ch) != "Mn")
+    parts = stripped.split(" ")
+    first = parts[0].replace(".", "")
+    return first + " " + parts[1] if len(parts) >= 2 else first
+
+
+def test_name_keys_match_the_rule_on_random_names(spark):
+    import random
+
+    rng = random.Random(5)
+    # made-up names for the test: odd spacing, dots, tabs, composed and decomposed accents
+    alphabet = ["a", "B", "z", " ", " ", ".", "\u00e9", "e\u0301", "\u00d8", "\u0110", "\u0142", "\t", "-", "'", "\u00f6"]
+    names = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    names += ["Patrick Mills", " Patrick Mills", "Patrick  Mills"]
+    aliases = {"Patrick Mills": "Patty Mills"}
+    alias_df = spark.createDataFrame(list(aliases.items()), "alias STRING, name STRING")
+    df = spark.createDataFrame([(n,) for n in names], "raw STRING")
+    got = {r.raw: r.name_key for r in with_name_key(df, "raw", alias_df).collect()}
+    assert got == {n: _python_key(n, aliases) for n in names}
