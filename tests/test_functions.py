@@ -138,3 +138,23 @@ def test_name_keys_match_the_rule_on_random_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "raw STRING")
     got = {r.raw: r.name_key for r in with_name_key(df, "raw", alias_df).collect()}
     assert got == {n: _python_key(n, aliases) for n in names}
+
+
+def test_player_cells_match_the_rule_on_random_cells(spark):
+    import random
+
+    rng = random.Random(9)
+    # made-up cells for the test: random pieces separated by newlines, padded with spaces, tabs and blank lines
+    words = ["A. Bee", "Al Bee", "PG", "C", "MIA", "@", "BOS", "7:00 PM", "", " ", "\t", "x\ry"]
+    cells = ["\n".join(rng.choice(words) for _ in range(rng.randint(0, 10))) for _ in range(300)]
+    fields = player_cell_fields(F.col("cell"))
+    df = spark.createDataFrame([(c,) for c in cells], "cell STRING")
+    got = {r.cell: (r.name, r.pos, r.team, r.opp, r.game) for r in df.select("cell", *[c.alias(k) for k, c in fields.items()]).collect()}
+
+    def rule(cell):
+        pieces = [p.strip(" \t") for p in cell.split("\n")]
+        pieces = [p for p in pieces if p]
+        get = lambda i: pieces[i] if i < len(pieces) else None
+        return (get(1), get(2), get(5), get(3), get(6))
+
+    assert got == {c: rule(c) for c in cells}
