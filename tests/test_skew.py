@@ -35,3 +35,21 @@ def test_copies_in_a_projection_fetch_all_stay(spark):
     base = projections.ingest_projections(rows).where(F.col("slate_date") == slate.slate_date).count()
     again = projections.ingest_projections(doubled).where(F.col("slate_date") == slate.slate_date).count()
     assert again == 2 * base
+
+
+def test_current_pages_law(spark):
+    root = sf_dir("odd")
+    rows = read_table(spark, root, "box_rows")
+    current = box.latest_box_pages(rows)
+    once = _rows(current)
+    assert _rows(box.latest_box_pages(current)) == once
+    # an older fetch of every page, with changed points, is ignored
+    older = rows.withColumn("fetched_at", F.col("fetched_at") - F.expr("INTERVAL 2 DAYS")).withColumn("pts", F.lit("99"))
+    assert _rows(box.latest_box_pages(rows.unionByName(older))) == once
+    # a later fetch of one page replaces exactly that page
+    page = rows.select("league", "game_date", "home").orderBy("game_date", "home").first()
+    key = (F.col("league") == page.league) & (F.col("game_date") == page.game_date) & (F.col("home") == page.home)
+    newer = rows.where(key).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 3 DAYS")).withColumn("pts", F.lit("7"))
+    merged = box.merge_box_pages(current, box.current_box_rows(newer)).where(key)
+    assert {r.pts for r in merged.collect()} == {"7"}
+    assert merged.count() == current.where(key).count()
