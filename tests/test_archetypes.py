@@ -96,3 +96,18 @@ def test_model_round_trip_labels_like_the_fit(spark, scratch):
     assert fitted == loaded
     cats = set(fitted.values())
     assert -1 in cats and cats - {-1} == set(range(7))
+
+
+def test_saved_model_labels_new_players(spark, scratch):
+    from courtline.sources.landed import Landed
+
+    path = scratch + "/model"
+    queries.archetype_model(spark, sf_dir("sf0.01"), path)
+    model = archetypes.ArchetypeModel.load(spark, path)
+    other = Landed(spark, sf_dir("sf0.001"))
+    profiles = queries._profiles(other)
+    vectors = queries._unit_profiles(other)
+    labels = {(r.league, r.player): r.cat for r in model.label(profiles, vectors).collect()}
+    qualified = {(r.league, r.player) for r in vectors.select("league", "player").collect()}
+    assert qualified and all(0 <= labels[k] < 7 for k in qualified)
+    assert all(v == -1 for k, v in labels.items() if k not in qualified)
