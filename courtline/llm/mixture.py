@@ -220,7 +220,7 @@ def mix_texts(docs: DataFrame, plan: pd.DataFrame, id_col: str = "doc_id", text_
     blocks = draw_blocks(docs, plan)
     pieces = cut_blocks(docs, plan, id_col, source_col, size_col).join(blocks, ["number", "block"])
     ranges = pieces.groupBy(id_col, "pass").agg(F.collect_list(F.struct("from", "to")).alias("_ranges")).drop("pass")
-    rows = docs.join(ranges, id_col)
+    rows = docs.join(ranges, id_col).select(*docs.columns, "_ranges")
     place, held = rows.columns.index(text_col), rows.columns.index("_ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

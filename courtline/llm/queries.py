@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import language, mixture, near_duplicates, packing, secret_scan, toxicity
+from courtline.llm import chat, embeddings, language, mixture, near_duplicates, packing, personal_data, secret_scan, toxicity
 from courtline.llm.learning import id_remainder
 
 
@@ -23,6 +23,11 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def of_kind(spans: Column, kind: str | int) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, and which one of each group to keep."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"))
@@ -52,7 +57,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets found in every document, by kind and place."""
     found = secret_scan.scan_secrets(read(spark, root, "documents")).drop("redacted")
     base = F.filter("secrets", lambda s: s["kind"] != "entropy")
-    kinds = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in secret_scan.KINDS]
+    kinds = [of_kind(F.col("secrets"), k).alias(f"n_{k}") for k in secret_scan.KINDS]
     return found.select(
         "doc_id", *kinds[:3], F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans"), kinds[3]
     )
@@ -72,3 +77,51 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )
+
+
+def chat_digests(rows: DataFrame) -> DataFrame:
+    """Format conversations and digest what can be read back from the output.
+
+    ``rows`` has conv_id, turn, role and text, each row a message of its own.
+    """
+    events = rows.select(
+        "conv_id",
+        F.monotonically_increasing_id().alias("message"),
+        F.col("turn").alias("seq"),
+        F.lit("delta").alias("kind"),
+        "role",
+        "text",
+    )
+    formatted = chat.read_back(chat.render(chat.final_messages(events)))
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return formatted.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, whatever its label."""
+    return embeddings.near_duplicate_vectors(read(spark, root, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in every document, by kind and place."""
+    found = personal_data.find_personal_data(read(spark, root, "documents"))
+    kinds = personal_data.KINDS
+    named = F.transform(
+        "spans", lambda s: F.struct(F.get(F.lit(list(kinds)), s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
+    )
+    counts = [of_kind(F.col("spans"), k).alias(f"n_{kind}") for k, kind in enumerate(kinds)]
+    return found.select("*", named.alias("named")).select(
+        "doc_id",
+        *counts[:4],
+        F.sha2(span_text(F.filter("named", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        span_text(F.col("named")).alias("spans"),
+        counts[4],
+    )

@@ -112,6 +112,10 @@ def redact(text: str | None, spans: list[Span]) -> str | None:
     return "".join(parts) + text[at:]
 
 
+def _any_of(patterns: tuple[str, ...]) -> str:
+    return "|".join(f"(?:{p})" for p in patterns) or r"(?!)"
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", allow: tuple[str, ...] = ALLOWED) -> DataFrame:
     """Secrets of every whole text.
 
@@ -121,7 +125,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     patterns of whole strings that the entropy test leaves alone.
     """
     ship_package(docs.sparkSession)
-    pattern = "|".join(f"(?:{p})" for p in allow) or r"(?!)"
+    pattern = _any_of(allow)
     kind = docs.schema[id_col].dataType.simpleString()
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
@@ -140,3 +144,18 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     schema = f"`{id_col}` {kind}, secrets array<struct<kind:string,start:int,end:int>>, redacted string"
     return docs.select(id_col, text_col).mapInArrow(scan, schema)
+
+
+def redact_texts(docs: DataFrame, text_col: str = "text", allow: tuple[str, ...] = ALLOWED) -> DataFrame:
+    """``docs`` with every secret in the text replaced by ``[SECRET]``; other columns stay as they are."""
+    ship_package(docs.sparkSession)
+    pattern = _any_of(allow)
+    place = docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        allowed = re.compile(pattern)
+        for batch in batches:
+            texts = [redact(text, find_secrets(text, allowed)) for text in batch.column(place).to_pylist()]
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -121,6 +121,17 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(counts)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """Texts with their label, for at most about ``SAMPLE_TEXTS`` of the labelled ids.
+
+    Labels are sampled before the join, so texts stay where they are.  Of an id
+    with several labels the highest counts.
+    """
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias(label_col))
+    known = bounded_sample(known, id_col, SAMPLE_TEXTS)
+    return docs.select(id_col, text_col).join(F.broadcast(known), id_col)
+
+
 def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn the lexicon from at most about ``SAMPLE_TEXTS`` texts labelled 0 or 1.
 
@@ -203,3 +214,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, score double")
+
+
+def reject_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array([own.score(text.as_py()) < threshold for text in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
