@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 PLAYER_PIECES = {"name": 1, "pos": 2, "team": 5, "opp": 3, "game": 6}
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,8 +39,9 @@ def parse_salary(text: Column | str) -> Column:
 
 
 def parse_double(text: Column | str) -> Column:
-    """Text -> double, null when unreadable."""
-    return _col(text).try_cast("double")
+    """Text -> double, null unless it is a number written in digits (so not ``NaN``, ``Infinity`` or ``12d``)."""
+    text = _col(text)
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def is_whole_number(text: Column | str) -> Column:

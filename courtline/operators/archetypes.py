@@ -63,7 +63,8 @@ def player_zscore(player_games: DataFrame, moments: DataFrame) -> DataFrame:
 
 
 def qualified_players(moments: DataFrame, min_mean_fp: float = MIN_MEAN_FP) -> DataFrame:
-    return moments.where(F.col("fp_mean") > min_mean_fp).select("league", "player", "fp_mean")
+    """Players whose mean is above ``min_mean_fp``; rounding keeps an exact tie from passing by a floating-point error."""
+    return moments.where(F.round("fp_mean", 9) > min_mean_fp).select("league", "player", "fp_mean")
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -138,11 +139,12 @@ def _nearest(points: DataFrame, centres: DataFrame) -> DataFrame:
     return joined.select("league", "player", "pc", F.array_min(scored)["cid"].alias("cid"))
 
 
-def lloyd(points: np.ndarray, k: int, seed: int, max_steps: int = 1000) -> np.ndarray:
+def lloyd(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Cluster ids from k-means++ seeding and Lloyd steps until no point changes cluster.
 
     Ties in distance go to the smaller cluster id; a cluster that loses all
-    its members keeps its centre.
+    its members keeps its centre.  Steps that come back to an earlier
+    clustering would never end and raise an error.
     """
     n = len(points)
     rng = np.random.default_rng(seed)
@@ -154,17 +156,19 @@ def lloyd(points: np.ndarray, k: int, seed: int, max_steps: int = 1000) -> np.nd
             break
         centres.append(points[rng.choice(n, p=d2 / d2.sum())])
     centres = np.asarray(centres)
-    labels = None
-    for _ in range(max_steps):
+    labels, seen = None, set()
+    while True:
         new = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
         if labels is not None and np.array_equal(new, labels):
-            break
+            return labels
         labels = new
+        if labels.tobytes() in seen:
+            raise RuntimeError("k-means does not settle")
+        seen.add(labels.tobytes())
         for c in range(len(centres)):
             members = points[labels == c]
             if len(members):
                 centres[c] = members.mean(axis=0)
-    return labels
 
 
 def _cluster_league(k: int, seed: int):

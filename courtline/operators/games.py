@@ -32,6 +32,8 @@ def scoreboard_games(lines: DataFrame, team_map: DataFrame) -> DataFrame:
         "league", "game_date", "table_no", "line", "score",
         code_of_city(F.col("city"), F.col("code")).alias("code"),
     )
+    # a filter, unlike an unused column, is never pruned: unknown cities fail whatever is selected later
+    coded = coded.where(F.col("code").isNotNull())
     games = coded.groupBy("league", "game_date", "table_no").agg(
         F.max(F.when(F.col("line") == 1, F.col("code"))).alias("home"),
         F.max(F.when(F.col("line") == 0, F.col("code"))).alias("away"),
