@@ -59,7 +59,8 @@ def final_messages(events: DataFrame) -> DataFrame:
 def render(messages: DataFrame) -> DataFrame:
     """One row per conversation: ``conv_id``, ``formatted`` and ``loss_mask``.
 
-    Messages follow each other by ``place``, then role and text.  ``loss_mask``
+    Messages follow each other by ``place`` (null first), then role and text.
+    ``loss_mask``
     has one range per turn, in characters from the beginning of the turn, the
     end exclusive; it covers an assistant's text and is empty for other roles.
     A null conversation id is a conversation of its own.
