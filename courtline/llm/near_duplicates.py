@@ -11,15 +11,17 @@ linked when their sets' Jaccard similarity reaches the threshold.
    posterior probability of reaching the threshold falls below ``MISS``; the
    pairs that survive are confirmed on the full shingle sets.
 4. Buckets whose texts are not all connected by then are compared in blocks,
-   leaving out pairs that are connected already, and survivors are confirmed in
-   the same way.  So no link that could join two groups is left out.
+   leaving out pairs that are connected already.  First only the likeliest
+   partners of a text are confirmed, which joins most of a large group; the last
+   pass confirms all that are left.  So no link that could join two groups is
+   left out, and a large group never gives all its pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ HASHES = ROWS * BANDS
 STEP = 51  # MinHash values compared before each look at the posterior
 MISS = 1e-4  # posterior probability of a link at which a pair is given up
 BLOCK = 1024  # texts of a bucket compared at once
+PARTNERS = (1, 16, None)  # likeliest partners of a text confirmed from each block, pass by pass; None: all
 BROADCAST_ROWS = 2_000_000  # ids of candidates are broadcast up to here and shuffled beyond
 
 _rng = np.random.default_rng(20)
@@ -117,8 +120,8 @@ def least_matches(threshold: float = THRESHOLD, miss: float = MISS) -> list[tupl
     return out
 
 
-def plausible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which pairs of sketch rows (bytes) pass every look at the posterior."""
+def agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Equal values of each pair of sketch rows (bytes); 0 if a look at the posterior gave the pair up."""
     alive = np.arange(len(a))
     matches = np.zeros(len(a), np.int64)
     seen = 0
@@ -126,8 +129,8 @@ def plausible(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         matches[alive] += (a[alive, seen:n] == b[alive, seen:n]).sum(axis=1)
         alive = alive[matches[alive] >= least]
         seen = n
-    out = np.zeros(len(a), bool)
-    out[alive] = True
+    out = np.zeros(len(a), np.int64)
+    out[alive] = matches[alive]
     return out
 
 
@@ -143,7 +146,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = plausible(_as_rows(batch.column("sketch_a")), _as_rows(batch.column("sketch_b")))
+        keep = agreement(_as_rows(batch.column("sketch_a")), _as_rows(batch.column("sketch_b"))) > 0
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
@@ -158,8 +161,8 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs of unconnected texts in each block pair of a bucket.
+def _block_pairs(batches: Iterator[pa.RecordBatch], partners: int | None) -> Iterator[pa.RecordBatch]:
+    """Plausible pairs of unconnected texts in each block pair of a bucket, the likeliest ``partners`` of each text.
 
     Rows come sorted by bucket and block, so a group is complete when the next
     one begins.
@@ -175,7 +178,8 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in lefts:
             j = rights[comps[rights] != comps[i]]
             j = j[np.minimum(sizes[j], sizes[i]) >= THRESHOLD * np.maximum(sizes[j], sizes[i])]
-            j = j[plausible(np.broadcast_to(sketch[i], (len(j), HASHES)), sketch[j])]
+            equal = agreement(np.broadcast_to(sketch[i], (len(j), HASHES)), sketch[j])
+            j = j[np.argsort(-equal, kind="stable")[: np.count_nonzero(equal)][:partners]]
             found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
         a, b = np.unique(np.concatenate(found or [np.zeros((2, 0), np.int64)], axis=1), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -245,7 +249,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = confirmed(pairs.mapInArrow(_survivors, "a bigint, b bigint"))
     groups = connected_components(links)
 
-    # what is not connected yet, in buckets of three texts or more; buckets of other bands with the same texts add nothing
+    for partners in PARTNERS:
+        blocks = _blocks(_open_members(members, groups).join(known, "id"))
+        pairs = blocks.mapInArrow(partial(_block_pairs, partners=partners), "a bigint, b bigint").distinct().checkpoint()
+        if pairs.isEmpty():
+            break
+        groups = connected_components(groups.toDF("a", "b").unionByName(confirmed(pairs)))
+
+    groups = connected_components(groups.toDF("a", "b").unionByName(repeats.select(F.col("first").alias("a"), F.col("id").alias("b"))))
+    result = sketches.join(groups, sketches["id"] == groups["node"], "left")
+    return result.select(
+        F.col("id").alias("doc_id"),
+        "n_shingles",
+        F.coalesce("component", "id").alias("component_id"),
+        (F.coalesce("component", "id") == F.col("id")).alias("kept"),
+    )
+
+
+def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts of the buckets that are not connected yet, with their component and the bucket's largest one.
+
+    Buckets of two texts are settled by the comparison with the smallest id.
+    Of buckets of several bands that hold the same texts, one is enough.
+    """
     placed = (
         members.where("members > 2")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -272,19 +298,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.ceil(F.col("all") / BLOCK).alias("columns"),
         )
     )
-    open_members = placed.join(largest, "bucket").join(known, "id")
-    blocks = _blocks(open_members)
-    more = confirmed(blocks.mapInArrow(_block_pairs, "a bigint, b bigint").distinct())
-
-    links = links.unionByName(more).unionByName(repeats.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    groups = connected_components(links)
-    result = sketches.join(groups, sketches["id"] == groups["node"], "left")
-    return result.select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"),
-    )
+    return placed.join(largest, "bucket")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
