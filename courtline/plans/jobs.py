@@ -18,11 +18,8 @@ from courtline.operators import box, features, games, lineups, pages, projection
 from courtline.plans import queries
 from courtline.sources.daily import read_daily, union_batches, write_daily
 from courtline.sources.landed import SCHEMAS, Landed
+from courtline.streaming.ingest import PLAYER_GAMES, PROJECTIONS  # stored alike by jobs and streams
 
-PLAYER_GAMES = (
-    "league BIGINT, game_date DATE, team STRING, player STRING, opp STRING, loc STRING, mp STRING, "
-    "pts INT, trb INT, ast INT, stl INT, blk INT, tov INT, fp DOUBLE"
-)
 QUARANTINE = "league BIGINT, game_date DATE, home STRING, table_no INT, row_no INT, starters STRING, mp STRING, reason STRING"
 TEAM_GAMES = "league BIGINT, game_date DATE, offense STRING, defense STRING, score INT"
 ROSTERS = "league BIGINT, as_of DATE, player STRING, team STRING"
@@ -175,11 +172,6 @@ def build_features_job(spark: SparkSession, root: str, out: str) -> None:
     write_daily(rows, f"{out}/features", "slate_date", slates)
 
 
-PROJECTIONS = (
-    "league BIGINT, slate_date DATE, player STRING, pos STRING, team STRING, opp STRING, game STRING, "
-    "fp DOUBLE, cost INT, value DOUBLE, minutes DOUBLE, pts DOUBLE, reb DOUBLE, ast DOUBLE, stl DOUBLE, "
-    "blk DOUBLE, tov DOUBLE, is_pg INT, is_sg INT, is_sf INT, is_pf INT, is_c INT"
-)
 EVALUATION = (
     "league BIGINT, slate_date DATE, round INT, name STRING, team STRING, opp STRING, player_team STRING, "
     "loc STRING, fp DOUBLE, actual DOUBLE"

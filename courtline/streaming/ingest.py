@@ -3,42 +3,50 @@
 Landed tables grow by new files.  Each stream reads them with the file source,
 and every micro-batch, in ``foreachBatch``:
 
-1. upserts the batch into a *current* table that keeps only the latest fetch
-   of every page (partitioned by league and date, so only the dates in the
-   batch are read and rewritten, with dynamic partition overwrite);
+1. stores its rows below ``<store>/landed``, each date in a folder that only this
+   micro-batch writes;
 2. recomputes the derived table (games, player-games or projection pool) for
-   exactly those dates from the current tables, with the batch operators.
-
-The latest-fetch rule is order-free, so rows may arrive in any order, pages
-may be refetched days later, and a box page may arrive before its
-scoreboard: its date is recomputed when the scoreboard arrives.  Both writes
-are idempotent (a replayed micro-batch merges to the same state), so together
-with the query checkpoint a restart neither loses nor repeats rows.
-
-Every derived partition that is recomputed gets one marker row
-(``present = false``); readers drop it.  The marker makes a date whose rows
-all disappeared (say, a refetch that postponed every game) still replace its
-old partition.
+   exactly the dates in the batch from all rows stored for them, with the batch
+   operators.
+
+Rows of earlier micro-batches are never rewritten.  A stop at any moment is
+followed by a replay of the same micro-batch, which replaces its own folders and
+recomputes the same dates, so a restart neither loses nor repeats rows.
+
+The operators choose each page's latest fetch, so rows may arrive in any order,
+pages may be refetched days later, and a box page may arrive before its
+scoreboard: its date is recomputed when the scoreboard arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from courtline.operators import box, games, projections
-from courtline.operators.fetches import latest_fetch
 from courtline.session import checkpoint_root
+from courtline.sources.daily import read_daily, write_daily
 from courtline.sources.landed import SCHEMAS
 
-PARTITIONS = {"box_rows": ["league", "game_date"], "scoreboard_lines": ["league", "game_date"], "projection_rows": ["league", "slate_date"]}
-PAGE_KEYS = {"box_rows": ["league", "game_date", "home"], "scoreboard_lines": ["league", "game_date"], "projection_rows": ["league", "slate_date"]}
-SLOT_KEYS = {"box_rows": ["table_no", "row_no"], "scoreboard_lines": ["table_no", "line"], "projection_rows": None}
+DATES = {"box_rows": "game_date", "scoreboard_lines": "game_date", "projection_rows": "slate_date"}
 ROW_ID = ["_src_file", "_src_row"]
 
+GAMES = "league BIGINT, game_date DATE, home STRING, away STRING, home_score INT, away_score INT"
+PLAYER_GAMES = (
+    "league BIGINT, game_date DATE, team STRING, player STRING, opp STRING, loc STRING, mp STRING, "
+    "pts INT, trb INT, ast INT, stl INT, blk INT, tov INT, fp DOUBLE"
+)
+PROJECTIONS = (
+    "league BIGINT, slate_date DATE, player STRING, pos STRING, team STRING, opp STRING, game STRING, "
+    "fp DOUBLE, cost INT, value DOUBLE, minutes DOUBLE, pts DOUBLE, reb DOUBLE, ast DOUBLE, stl DOUBLE, "
+    "blk DOUBLE, tov DOUBLE, is_pg INT, is_sg INT, is_sf INT, is_pf INT, is_c INT"
+)
+
 
 def landed_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stream of the rows of landed table ``name`` (a file or a folder of files below ``root``)."""
@@ -51,96 +59,76 @@ def landed_stream(spark: SparkSession, root: str, name: str, max_files: int | No
     )
 
 
-def _current_schema(name: str) -> str:
-    return SCHEMAS[name] + ", _src_file STRING, _src_row BIGINT"
-
-
-def read_current(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """The current table of ``name`` (latest fetch of every page)."""
-    return spark.read.schema(_current_schema(name)).parquet(f"{store}/current/{name}")
-
-
-def _ensure_table(df: DataFrame, path: str, partitions: list[str]) -> None:
-    df.limit(0).write.mode("append").partitionBy(*partitions).parquet(path)
-
-
-def _overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
+def store_batch(store: str, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Store a micro-batch's rows of ``name``; a replay replaces exactly what it stored before."""
     (
-        df.write.mode("overwrite")
+        rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        .hint("rebalance", DATES[name])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
+        .partitionBy(DATES[name], "batch")
+        .parquet(f"{store}/landed/{name}")
     )
 
 
-def upsert_current(spark: SparkSession, store: str, name: str, batch: DataFrame) -> DataFrame:
-    """Merge landed rows into the current table; returns the touched (league, date) keys."""
-    parts = PARTITIONS[name]
-    touched = batch.select(*parts).distinct()
-    stored = read_current(spark, store, name).join(touched, parts, "left_semi")
-    both = stored.unionByName(batch.select(*stored.columns)).dropDuplicates(ROW_ID)
-    slots = SLOT_KEYS[name]
-    dedupe_on = None if slots is None else PAGE_KEYS[name] + slots + ["fetched_at"]
-    merged = latest_fetch(both, PAGE_KEYS[name], slots, dedupe_on=dedupe_on)
-    # Materialise before overwriting the partitions it was read from.
-    merged = merged.checkpoint(eager=True)
-    _overwrite(merged, f"{store}/current/{name}", parts)
-    return touched
+def _stored_schema(name: str) -> str:
+    return f"{SCHEMAS[name]}, _src_file STRING, _src_row BIGINT, batch BIGINT"
+
 
+def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """All rows of ``name`` stored so far, with the micro-batch that stored them."""
+    return spark.read.schema(_stored_schema(name)).parquet(f"{store}/landed/{name}")
 
-def _with_markers(rows: DataFrame, touched: DataFrame, parts: list[str]) -> DataFrame:
-    markers = touched.select(*parts, F.lit(False).alias("present"))
-    return rows.withColumn("present", F.lit(True)).unionByName(markers, allowMissingColumns=True)
 
+def touched_rows(stored: dict[str, DataFrame], batch_id: int) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The (league, date)s a micro-batch stored rows for, and all stored rows of these, each landed row once.
 
-def _read_derived(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of a derived table, markers dropped, columns in schema order."""
-    full = spark.read.schema(schema + ", present BOOLEAN").parquet(path)
-    columns = [field.strip().split(" ")[0] for field in schema.split(",")]
-    return full.where(F.col("present")).select(*columns)
+    Only the folders of the touched dates are scanned; their list has one entry
+    per calendar day at most.
+    """
+    day = next(DATES[name] for name in stored)
+    own = [rows.where(F.col("batch") == batch_id).select("league", day) for rows in stored.values()]
+    touched = reduce(DataFrame.unionByName, own).distinct()
+    days = [row[0] for row in touched.where(F.col(day).isNotNull()).select(day).distinct().collect()]
+    return touched, {
+        name: rows.where(F.col(day).isin(days)).join(touched, ["league", day], "left_semi").dropDuplicates(ROW_ID).drop(*ROW_ID, "batch")
+        for name, rows in stored.items()
+    }
 
 
 def _start(
-    spark: SparkSession, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict
+    spark: SparkSession, stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+    store: str, names: Sequence[str], trigger: dict | None,
 ) -> StreamingQuery:
     checkpoint_root(spark)
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-# ------------------------------------------------------------------ scoreboard games
-
-GAMES_SCHEMA = "league BIGINT, game_date DATE, home STRING, away STRING, home_score INT, away_score INT"
+    for name in names:  # a table without rows yet can be read
+        empty = spark.createDataFrame([], _stored_schema(name))
+        empty.write.mode("append").partitionBy(DATES[name], "batch").parquet(f"{store}/landed/{name}")
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return query.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_scoreboard_games(
     spark: SparkSession, root: str, team_map: DataFrame, store: str, checkpoint: str,
     trigger: dict | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``<store>/games`` equal to scoreboard_games over every landed scoreboard line."""
-    parts = PARTITIONS["scoreboard_lines"]
-    empty = spark.createDataFrame([], _current_schema("scoreboard_lines"))
-    _ensure_table(empty, f"{store}/current/scoreboard_lines", parts)
+    """Keep ``<store>/games`` equal to scoreboard_games over every landed scoreboard line.
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        touched = upsert_current(spark, store, "scoreboard_lines", batch)
-        lines = read_current(spark, store, "scoreboard_lines").join(touched, parts, "left_semi")
-        derived = _with_markers(games.scoreboard_games(lines, team_map), touched, parts)
-        _overwrite(derived, f"{store}/games", parts)
+    Every stream needs a ``store`` of its own.
+    """
+    names = ["scoreboard_lines"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store_batch(store, "scoreboard_lines", batch, batch_id)
+        touched, rows = touched_rows({"scoreboard_lines": read_stored(spark, store, "scoreboard_lines")}, batch_id)
+        write_daily(games.scoreboard_games(rows["scoreboard_lines"], team_map), f"{store}/games", "game_date", touched)
 
     stream = landed_stream(spark, root, "scoreboard_lines", max_files)
-    return _start(spark, stream, handle, checkpoint, trigger or {"availableNow": True})
+    return _start(spark, stream, handle, checkpoint, store, names, trigger)
 
 
 def read_games(spark: SparkSession, store: str) -> DataFrame:
-    return _read_derived(spark, f"{store}/games", GAMES_SCHEMA)
-
-
-# ------------------------------------------------------------------ box scores
-
-PLAYER_GAMES_SCHEMA = (
-    "league BIGINT, game_date DATE, team STRING, player STRING, opp STRING, loc STRING, mp STRING, "
-    "pts INT, trb INT, ast INT, stl INT, blk INT, tov INT, fp DOUBLE"
-)
+    return read_daily(spark, f"{store}/games", GAMES, "game_date")
 
 
 def start_box_scores(
@@ -151,68 +139,44 @@ def start_box_scores(
 
     Box rows and scoreboard lines arrive in one stream (their union), so each
     micro-batch sees both sides and recomputes every date either side touched.
+    Every stream needs a ``store`` of its own.
     """
-    parts = PARTITIONS["box_rows"]
-    for name in ("box_rows", "scoreboard_lines"):
-        _ensure_table(spark.createDataFrame([], _current_schema(name)), f"{store}/current/{name}", PARTITIONS[name])
-
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            touched_sets = []
-            for name in ("box_rows", "scoreboard_lines"):
-                part = batch.where(F.col("_kind") == name).drop("_kind")
-                if not part.isEmpty():
-                    touched_sets.append(upsert_current(spark, store, name, part))
-            if not touched_sets:
-                return
-            touched = touched_sets[0]
-            for other in touched_sets[1:]:
-                touched = touched.unionByName(other)
-            touched = touched.distinct().checkpoint(eager=True)
-            lines = read_current(spark, store, "scoreboard_lines").join(touched, parts, "left_semi")
-            rows = read_current(spark, store, "box_rows").join(touched, parts, "left_semi")
-            scored = box.player_games(rows, games.scoreboard_games(lines, team_map))
-            _overwrite(_with_markers(scored, touched, parts), f"{store}/player_games", parts)
-        finally:
-            batch.unpersist()
-
-    box_rows = landed_stream(spark, root, "box_rows", max_files).withColumn("_kind", F.lit("box_rows"))
-    lines = landed_stream(spark, root, "scoreboard_lines", max_files).withColumn("_kind", F.lit("scoreboard_lines"))
-    stream = box_rows.unionByName(lines, allowMissingColumns=True)
-    return _start(spark, stream, handle, checkpoint, trigger or {"availableNow": True})
+    names = ["box_rows", "scoreboard_lines"]
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        for name in names:
+            columns = StructType.fromDDL(SCHEMAS[name]).names + ROW_ID
+            store_batch(store, name, batch.where(F.col("_kind") == name).select(*columns), batch_id)
+        touched, rows = touched_rows({name: read_stored(spark, store, name) for name in names}, batch_id)
+        scored = box.ingest_box_scores(rows["box_rows"], games.scoreboard_games(rows["scoreboard_lines"], team_map))
+        write_daily(scored, f"{store}/player_games", "game_date", touched)
 
-def read_player_games(spark: SparkSession, store: str) -> DataFrame:
-    return _read_derived(spark, f"{store}/player_games", PLAYER_GAMES_SCHEMA).select(*box.PLAYER_GAME_COLUMNS)
-
+    box_rows, lines = (landed_stream(spark, root, name, max_files).withColumn("_kind", F.lit(name)) for name in names)
+    return _start(spark, box_rows.unionByName(lines, allowMissingColumns=True), handle, checkpoint, store, names, trigger)
 
-# ------------------------------------------------------------------ projections
 
-POOL_SCHEMA = (
-    "league BIGINT, slate_date DATE, player STRING, pos STRING, team STRING, opp STRING, game STRING, "
-    "fp DOUBLE, cost INT, value DOUBLE, minutes DOUBLE, pts DOUBLE, reb DOUBLE, ast DOUBLE, stl DOUBLE, "
-    "blk DOUBLE, tov DOUBLE, is_pg INT, is_sg INT, is_sf INT, is_pf INT, is_c INT"
-)
+def read_player_games(spark: SparkSession, store: str) -> DataFrame:
+    return read_daily(spark, f"{store}/player_games", PLAYER_GAMES, "game_date").select(*box.PLAYER_GAME_COLUMNS)
 
 
 def start_projections(
     spark: SparkSession, root: str, store: str, checkpoint: str,
     trigger: dict | None = None, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``<store>/pool`` equal to ingest_projections over every landed projection row."""
-    parts = PARTITIONS["projection_rows"]
-    _ensure_table(spark.createDataFrame([], _current_schema("projection_rows")), f"{store}/current/projection_rows", parts)
+    """Keep ``<store>/pool`` equal to ingest_projections over every landed projection row.
+
+    Every stream needs a ``store`` of its own.
+    """
+    names = ["projection_rows"]
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        touched = upsert_current(spark, store, "projection_rows", batch)
-        rows = read_current(spark, store, "projection_rows").join(touched, parts, "left_semi")
-        pool = projections.type_projection_cells(rows)
-        _overwrite(_with_markers(pool, touched, parts), f"{store}/pool", parts)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store_batch(store, "projection_rows", batch, batch_id)
+        touched, rows = touched_rows({"projection_rows": read_stored(spark, store, "projection_rows")}, batch_id)
+        write_daily(projections.ingest_projections(rows["projection_rows"]), f"{store}/pool", "slate_date", touched)
 
     stream = landed_stream(spark, root, "projection_rows", max_files)
-    return _start(spark, stream, handle, checkpoint, trigger or {"availableNow": True})
+    return _start(spark, stream, handle, checkpoint, store, names, trigger)
 
 
 def read_pool(spark: SparkSession, store: str) -> DataFrame:
-    return _read_derived(spark, f"{store}/pool", POOL_SCHEMA).select(*projections.POOL_COLUMNS)
+    return read_daily(spark, f"{store}/pool", PROJECTIONS, "slate_date").select(*projections.POOL_COLUMNS)

@@ -1,10 +1,14 @@
 """Streams: rows split into files arriving in any order, with a restart, end equal to the batch jobs."""
 
+import contextlib
+import io
 import os
 import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from courtline.operators import box, games, projections
 from courtline.sources.landed import read_table, table_path
@@ -76,3 +80,48 @@ def test_games_and_projection_streams_equal_batch(spark, scratch):
     assert _rows(streams.read_pool(spark, scratch + "/p")) == _rows(
         projections.ingest_projections(read_table(spark, src, "projection_rows"))
     )
+
+
+def test_stop_between_the_writes_loses_nothing(spark, scratch, monkeypatch):
+    src = sf_dir("odd")
+    landing = os.path.join(scratch, "landing")
+    files = _split(src, "scoreboard_lines", landing, 4, 5)
+    team_map = read_table(spark, src, "team_map")
+    run = (spark, landing, team_map, scratch + "/store", scratch + "/checkpoint")
+    _land(files[:2])
+    streams.start_scoreboard_games(*run).awaitTermination()
+    _land(files[2:])
+
+    def stop(*_args, **_options):
+        raise RuntimeError("stopped before the derived table was written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "write_daily", stop)
+        with pytest.raises(StreamingQueryException):
+            streams.start_scoreboard_games(*run).awaitTermination()
+    streams.start_scoreboard_games(*run).awaitTermination()
+
+    stored = streams.read_stored(spark, scratch + "/store", "scoreboard_lines")
+    assert stored.count() == read_table(spark, src, "scoreboard_lines").count()
+    assert _rows(streams.read_games(spark, scratch + "/store")) == _rows(
+        games.scoreboard_games(read_table(spark, src, "scoreboard_lines"), team_map)
+    )
+
+
+def test_only_touched_dates_are_scanned(spark, scratch):
+    lines = read_table(spark, sf_dir("sf0.001"), "scoreboard_lines").withColumns(
+        {"_src_file": F.lit("file"), "_src_row": F.monotonically_increasing_id()}
+    )
+    days = [row[0] for row in lines.select("game_date").distinct().orderBy("game_date").limit(3).collect()]
+    streams.store_batch(scratch, "scoreboard_lines", lines.where(F.col("game_date") != days[1]), 0)
+    streams.store_batch(scratch, "scoreboard_lines", lines.where(F.col("game_date") == days[1]), 1)
+    stored = {"scoreboard_lines": streams.read_stored(spark, scratch, "scoreboard_lines")}
+    touched, found = streams.touched_rows(stored, 1)
+    assert {row["game_date"] for row in touched.collect()} == {days[1]}
+    rows = found["scoreboard_lines"]
+    assert {row[0] for row in rows.select("game_date").distinct().collect()} == {days[1]}
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        rows.explain("formatted")
+    scans = [line for line in plan.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert any(str(days[1]) in scan for scan in scans)
