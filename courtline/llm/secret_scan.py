@@ -33,7 +33,7 @@ ENTROPY_LIMITS = {"hex": 3.0, "letters and digits": 3.8, "base64": 3.9}
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
     r"[0-9_=+/-]+",  # numbers, dates, rules
-    r"[A-Za-z]+([_/=+-]+[A-Za-z]*)*",  # words, joined words and paths
+    r"[A-Za-z][A-Za-z_/=+-]*",  # words, joined words and paths
     r".*EXAMPLE.*",  # sample credentials of documentation
 )
 
@@ -58,7 +58,8 @@ def character_class(string: str) -> str:
 
 def random_ranges(string: str, limit: float, window: int = WINDOW) -> Iterator[tuple[int, int]]:
     """Stretches of a string covered by windows whose entropy is at least ``limit``."""
-    terms = [0.0] + [n * math.log2(n) for n in range(1, window + 1)]
+    # one character is counted in before one is counted out
+    terms = [0.0] + [n * math.log2(n) for n in range(1, window + 2)]
     counts: dict[str, int] = {}
     total = 0.0  # sum of n log n over the window's characters; entropy is log(window) - total / window
     most = (math.log2(window) - limit) * window + 1e-9

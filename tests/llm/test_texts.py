@@ -1,6 +1,9 @@
 """Operators that read or score texts. All texts, turns and credentials here are made up for the tests."""
 
+import os
 import re
+import subprocess
+import sys
 
 import numpy as np
 
@@ -81,6 +84,16 @@ def test_secrets_and_random_strings_are_found(spark):
     assert [r["text"] for r in secret_scan.redact_texts(rows).orderBy("doc_id").collect()] == [got[i]["redacted"] for i in range(5)]
 
 
+def test_long_rules_in_words_are_passed_in_linear_time():
+    # made-up headings; run apart, so that a scan that never ends fails
+    code = (
+        "import re; from courtline.llm import secret_scan as s; allowed = re.compile(s._any_of(s.ALLOWED));"
+        "assert not s.find_secrets('Part' + '-' * 40 + '2 and a' + '_=' * 50_000 + '7', allowed);"
+        "assert allowed.fullmatch('joined-words/and_paths=' + '-' * 40) and not allowed.fullmatch('-Part')"
+    )
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=60, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+
+
 def test_language_of_unseen_texts(spark):
     known = {"en": "the house and the garden were green", "de": "das Haus und der Garten waren immer noch schön"}
     rows = spark.createDataFrame([(i, known[lang], lang) for i, lang in enumerate(["en", "de"] * 5)], "doc_id int, text string, lang string")
