@@ -4,8 +4,10 @@ Texts are folded first: lower case, look-alike letters of other scripts to
 Latin ones, digits and signs that stand for letters to those letters.  The
 lexicon holds words and word beginnings with a weight each, learned from
 labelled texts.  A text's hits, without those inside exception phrases, are
-summed and divided by a measure of its length; a logistic curve turns that
-into a score.
+summed over windows of the whole text and divided by a measure of the window's
+length; a logistic curve turns the strongest window into a score.  So a few
+weak hits here and there do not add up over a long text, and a toxic passage
+counts wherever it stands.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ MAX_TERMS = 5_000
 MIN_TEXTS = 5  # toxic texts that must hold a term
 BEGINNINGS = (4, 5, 6, 7)  # lengths of word beginnings that can be terms
 MIN_WEIGHT = 1.0
+WINDOW = 1_000  # words whose hits are summed; windows overlap by half
 
 # look-alike Cyrillic and Greek letters, and digits and signs written for letters
 LOOKALIKES = {
@@ -37,12 +40,12 @@ LOOKALIKES = {
     "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i",
 }
-_FOLD = str.maketrans(LOOKALIKES)
+_FOLD = str.maketrans(LOOKALIKES | {"\n": " ", "\t": " "})  # words are counted by spaces
 _WORDS = re.compile(r"[^\W_]+")
 
 
 def fold(text: str | None) -> str:
-    """Lower case with look-alikes and substitutions undone; as long as the lower-cased text."""
+    """Lower case with look-alikes and substitutions undone and line breaks as spaces; as long as the lower-cased text."""
     return (text or "").lower().translate(_FOLD)
 
 
@@ -85,10 +88,29 @@ class ToxicityModel:
                 yield start, match.end(), weight
 
     def strength(self, text: str | None) -> float:
-        """Summed weight of the hits over 1 + ln(1 + words)."""
+        """Summed weight of the hits over 1 + ln(1 + words), in the window where it is greatest.
+
+        The k-th hit of the same word in a window counts 1/k, since a repeated
+        word says little new.  Weights are log odds, so the log of the number of
+        windows is taken off: among many, one is strong by chance.
+        """
         folded = fold(text)
-        total = sum(weight for _, _, weight in self.hits(folded))
-        return total / (1 + np.log1p(folded.count(" "))) if total else 0.0
+        spaces = folded.count(" ")
+        long = spaces >= WINDOW
+        sums: dict[int, float] = {}
+        times: Counter = Counter()
+        at = place = 0
+        for start, end, weight in self.hits(folded):
+            place += folded.count(" ", at, start)
+            at = start
+            half = place // (WINDOW // 2) if long else 0
+            for window in (half - 1, half) if long else (0,):
+                times[window, folded[start:end]] += 1
+                sums[window] = sums.get(window, 0.0) + weight / times[window, folded[start:end]]
+        if not sums:
+            return 0.0
+        chance = np.log(spaces / WINDOW) if long else 0.0
+        return max(0.0, max(sums.values()) - chance) / (1 + np.log1p(min(spaces, WINDOW)))
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-(self.slope * self.strength(text) + self.offset))))

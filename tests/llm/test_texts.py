@@ -111,6 +111,17 @@ def test_toxic_words_are_learned_and_disguises_seen_through(spark):
     assert [r["doc_id"] for r in toxicity.reject_toxic(asked, model).collect()] == [2, 3, 4]
 
 
+def test_toxicity_of_very_long_texts():
+    # invented insults, and words of clean texts with a weak weight
+    model = toxicity.ToxicityModel({"grobnik": 4.5, "snarvel": 4.5, "plimpf": 4.5} | {f"weak{c}": 1.0 for c in "abcdefgh"}, slope=4.0)
+    clean = [f"weak{'abcdefgh'[i // 500 % 8]}" if i % 500 == 0 else "word" for i in range(200_000)]
+    passage = "you grobnik and snarvel you plimpf of a grobnik".split()
+    assert model.score(" ".join(clean)) < 0.1
+    for place in (0, 99_999, 200_000):
+        assert model.score(" ".join(clean[:place] + passage + clean[place:])) > 0.5
+    assert model.score(" ".join(passage * 20_000)) > 0.5
+
+
 def test_mix_meets_targets_and_keeps_limits(spark):
     rows = [(i, " ".join(["w"] * (i % 90)), ("a", "b", None)[i % 3], i % 90) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string, size int")
