@@ -1,10 +1,9 @@
-"""Document fingerprints: a sketch that grows with the text.
+"""Document fingerprints that grow with the text.
 
-A fingerprint keeps every five-word shingle hash below a fixed fraction of the
-hash range.  Which hashes are kept depends on the hashes alone, so fingerprints
-of parts can be merged, and a short text can be found inside a very long one.
-The smallest hash is always kept, so only a text without words has an empty
-fingerprint.
+A fingerprint keeps the hash of every five-word shingle, so likeness is right
+for texts of a few words too, fingerprints of parts can be merged, and a short
+text can be found inside a very long one.  Only a text without words has an
+empty fingerprint.
 """
 
 from __future__ import annotations
@@ -20,14 +19,13 @@ from pyspark.sql import functions as F
 from courtline.llm.shingles import shingle_sets
 from courtline.session import ship_package
 
-FRACTION = 16  # one hash in so many is kept
+ROWS = 500  # texts whose fingerprints are handed on at once
 DIGITS = 12  # hexadecimal digits kept of a hash
 
 
 def fingerprint(own: np.ndarray) -> str:
-    """Kept hashes of a sorted shingle set, ascending, as hexadecimal digits in a row."""
-    kept = own[: max(1, int(np.searchsorted(own, np.uint64((1 << 64) // FRACTION))))]
-    raw = kept.astype(">u8").view(np.uint8).reshape(-1, 8)[:, : DIGITS // 2]
+    """Hashes of a sorted shingle set, ascending, as hexadecimal digits in a row."""
+    raw = own.astype(">u8").view(np.uint8).reshape(-1, 8)[:, : DIGITS // 2]
     return raw.tobytes().hex()
 
 
@@ -42,7 +40,7 @@ def fingerprint_texts(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     names = others + list(texts.values())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             made = [pa.array([fingerprint(own) for own in shingle_sets(batch.column(t))], pa.string()) for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in others] + made, names=names)
 
@@ -57,7 +55,7 @@ def _hashes(fingerprint: str | None) -> frozenset[str]:
 
 
 def compare(a: str | None, b: str | None) -> tuple[float, float]:
-    """Estimated Jaccard similarity, and share of the smaller one that the larger contains.
+    """Jaccard similarity, and share of the smaller one that the larger contains.
 
     Two empty fingerprints are alike; an empty one is unlike any other.
     """
@@ -69,7 +67,7 @@ def compare(a: str | None, b: str | None) -> tuple[float, float]:
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """Estimated Jaccard similarity of two fingerprint columns, 0 to 1."""
+    """Jaccard similarity of two fingerprint columns, 0 to 1."""
 
     @F.pandas_udf("double")
     def similarity(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -79,7 +77,7 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 
 
 def containment(a: Column | str, b: Column | str) -> Column:
-    """Estimated share of the smaller text that the larger one contains, 0 to 1."""
+    """Share of the smaller text that the larger one contains, 0 to 1."""
 
     @F.pandas_udf("double")
     def share(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -90,6 +88,4 @@ def containment(a: Column | str, b: Column | str) -> Column:
 
 def merge(a: str | None, b: str | None) -> str:
     """Fingerprint of two parts together, shingles across their border aside."""
-    edge = f"{(1 << 64) // FRACTION:016x}"[:DIGITS]
-    hashes = sorted(_hashes(a) | _hashes(b))
-    return "".join(h for i, h in enumerate(hashes) if i == 0 or h < edge)
+    return "".join(sorted(_hashes(a) | _hashes(b)))

@@ -91,3 +91,14 @@ def test_fingerprints_estimate_similarity_and_merge(spark):
     assert made[1] == made[7] and made[4] == made[5] == "" and made[6]
     assert compare(merge(made[2], made[3]), made[1])[0] > 0.99
     assert compare("", "") == (1.0, 1.0) and compare("", made[6]) == (0.0, 0.0)
+
+
+def test_fingerprints_of_short_texts_are_right(spark):
+    rng = random.Random(4)
+    pairs = []
+    for n in range(10, 101, 5):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+        pairs.append((" ".join(words), " ".join(words[: n - n // 4] + ["other"] * (n // 4))))
+    made = fingerprint_texts(spark.createDataFrame(pairs, "a string, b string"), {"a": "x", "b": "y"}).collect()
+    expected = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
+    assert sorted(compare(r["x"], r["y"])[0] for r in made) == pytest.approx(sorted(expected))
