@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put all words into padded batches of the length buckets that pad least."""
-    return packing.pack(docs.select("doc_id", word_count().alias("n_tokens")))
+    """Put all words into padded batches of the length buckets that pad least; every piece comes with its words."""
+    return packing.pack_texts(docs)
 
 
 def with_length(docs: DataFrame) -> DataFrame:

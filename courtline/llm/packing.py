@@ -8,11 +8,17 @@ boundary.  Inside a bucket, pieces fill batches up to a token budget.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.mixture import WORD
 from courtline.llm.numbering import running_offsets
+from courtline.session import ship_package
 
 CONTEXT = 2048
 BUCKETS = 16
@@ -51,6 +57,56 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCK
     return out[::-1]
 
 
+_WORD = re.compile(WORD)
+
+
+def cut_texts(docs: DataFrame, id_col: str, text_col: str, context: int = CONTEXT) -> DataFrame:
+    """Pieces of at most ``context`` words: ``id``, ``piece``, ``start``, ``length`` and ``words``.
+
+    A piece keeps the spacing after its words, so a text's pieces in a row are
+    the text from its first word on.
+    """
+    ship_package(docs.sparkSession)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, pieces, lengths, words = [], [], [], []
+            for row, text in enumerate(batch.column(1)):
+                text = text.as_py() or ""
+                begins = [m.start() for m in _WORD.finditer(text)]
+                for piece, start in enumerate(range(0, len(begins), context)):
+                    stop = start + context
+                    rows.append(row)
+                    pieces.append(piece)
+                    lengths.append(min(stop, len(begins)) - start)
+                    words.append(text[begins[start] : begins[stop] if stop < len(begins) else None])
+            numbers = pa.array(pieces, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(rows, pa.int64())),
+                    numbers,
+                    pa.array([p * context for p in pieces], pa.int64()),
+                    pa.array(lengths, pa.int64()),
+                    pa.array(words, pa.string()),
+                ],
+                names=["id", "piece", "start", "length", "words"],
+            )
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(cut, f"id {kind}, piece bigint, start bigint, length bigint, words string")
+
+
+def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", context: int = CONTEXT, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+    """Put every word of every text into a batch, as ``pack`` does, with the words of each piece in ``text_col``.
+
+    Texts that share an id are told apart by their words.
+    """
+    pieces = cut_texts(docs, id_col, text_col, context)
+    # pieces that are equal in all of these are interchangeable
+    pieces = pieces.withColumn("place", F.struct("id", "piece", "length", F.sha2("words", 256).alias("words")))
+    return _fill_batches(pieces, buckets, batch_tokens).withColumnsRenamed({"id": id_col, "words": text_col})
+
+
 def pack(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -80,6 +136,11 @@ def pack(
         F.least(F.lit(context).cast("bigint"), F.col("n") - F.col("piece") * context).alias("length"),
         F.struct("id", "n", "copy", "piece").alias("place"),
     )
+    return _fill_batches(pieces, buckets, batch_tokens).withColumnRenamed("id", id_col)
+
+
+def _fill_batches(pieces: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
+    """Give pieces their ``bucket``, ``batch`` and ``slot``; ``place`` orders them and is dropped."""
     histogram = pieces.groupBy("length").count().orderBy("length").toPandas()  # at most one row per length of the context
     ends = best_boundaries(histogram["length"].to_numpy(), histogram["count"].to_numpy(), buckets)
     bucket = F.lit(None).cast("bigint")
@@ -88,10 +149,7 @@ def pack(
     numbered = running_offsets(pieces.withColumn("bucket", bucket), "bucket", "place", F.lit(1), "number")
     room = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket")))
     return numbered.select(
-        F.col("id").alias(id_col),
-        "piece",
-        "start",
-        "length",
+        *(c for c in pieces.columns if c != "place"),
         "bucket",
         F.floor(F.col("number") / room).alias("batch"),
         (F.col("number") % room).alias("slot"),

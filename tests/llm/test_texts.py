@@ -7,6 +7,7 @@ import sys
 
 import numpy as np
 
+import corpus_pipeline
 from courtline.llm import chat, language, mixture, packing, personal_data, secret_scan, toxicity
 from courtline.llm.mixture import cycling_weights, permuted, share_out, slice_words
 
@@ -150,3 +151,13 @@ def test_packing_is_whole_and_pads_least(spark):
     assert len({(r["bucket"], r["batch"], r["slot"]) for r in got}) == len(got)
     assert all(r["length"] <= r["bucket"] and (r["slot"] + 1) * r["bucket"] <= packing.BATCH_TOKENS for r in got)
     assert packing.best_boundaries(np.array([1, 2, 10, 11]), np.array([5, 1, 1, 5]), 2) == [2, 11]
+
+
+def test_packed_batches_hold_the_words_of_every_text(spark):
+    # invented texts; two of them share an id, as a text that is taken twice does
+    texts = [(1, "a b  c"), (1, "x y z"), (2, " ".join(f"w{i}" for i in range(5000))), (2, "x y z"), (2, "x y z"), (3, None), (4, " \n")]
+    got = corpus_pipeline.pack_batches(spark, spark.createDataFrame(texts, "doc_id int, text string"), "").collect()
+    assert len({(r["bucket"], r["batch"], r["slot"]) for r in got}) == len(got) == 7
+    assert all(len(r["text"].split()) == r["length"] <= r["bucket"] for r in got)
+    assert sorted(r["text"] for r in got if r["length"] == 3) == ["a b  c", "x y z", "x y z", "x y z"]
+    assert "".join(r["text"] for r in sorted(got, key=lambda r: r["start"]) if r["length"] > 3) == texts[2][1]
