@@ -62,6 +62,11 @@ def minhash(own: np.ndarray) -> np.ndarray:
     return out
 
 
+def sketch_bytes(values: np.ndarray) -> np.ndarray:
+    """The low byte of each MinHash value; the high one is 0 for nearly every large set."""
+    return values.astype(np.uint8)
+
+
 def _band_keys(values: np.ndarray) -> np.ndarray:
     """One 64-bit key per band of rows of MinHash values."""
     parts = values.reshape(len(values), BANDS, ROWS).astype(np.uint64)
@@ -85,7 +90,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = np.array(values)
             keys = _band_keys(values).view(np.int64)
             sums = np.array(sums, dtype=np.uint64).view(np.int64)
-            sketch = (values >> np.uint32(24)).astype(np.uint8)
+            sketch = sketch_bytes(values)
             yield pa.RecordBatch.from_arrays(
                 [
                     ids,

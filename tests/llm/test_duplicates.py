@@ -7,7 +7,7 @@ import pytest
 
 from courtline.llm.embeddings import near_duplicate_vectors
 from courtline.llm.fingerprints import compare, fingerprint_texts, merge
-from courtline.llm.near_duplicates import near_duplicates
+from courtline.llm.near_duplicates import agreement, minhash, near_duplicates, sketch_bytes
 
 
 def groups(ids, linked):
@@ -51,6 +51,15 @@ def test_near_duplicate_texts_match_all_pairs(spark):
     assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items())
 
 
+def test_sketches_tell_long_texts_apart():
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 1 << 64, 2000, dtype=np.uint64) for _ in range(40)]
+    alike = [np.concatenate([own[:1800], rng.integers(0, 1 << 64, 200, dtype=np.uint64)]) for own in sets]  # similarity 0.82
+    a, b = (sketch_bytes(np.array([minhash(own) for own in some])) for some in (sets, alike))
+    assert (agreement(a, b) > 0).all()
+    assert not agreement(a, np.roll(b, 1, axis=0)).any()
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = {}
