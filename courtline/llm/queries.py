@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import chat, embeddings, language, mixture, near_duplicates, packing, personal_data, secret_scan, toxicity
+from courtline.llm import (
+    chat,
+    embeddings,
+    exact_search,
+    language,
+    mixture,
+    near_duplicates,
+    packing,
+    personal_data,
+    secret_scan,
+    toxicity,
+    word_runs,
+)
 from courtline.llm.learning import id_remainder
 
 
@@ -125,3 +137,28 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         span_text(F.col("named")).alias("spans"),
         counts[4],
     )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten other embeddings with the highest inner product for every hundredth one."""
+    rows = read(spark, root, "embeddings")
+    return exact_search.top_k(rows, rows.where("vec_id % 100 = 0"), k=10, scale=1024)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every text, its most repetitive run, and digests of all runs and of the collapsed text."""
+    found = word_runs.find_runs(docs)
+    # the quotients of two runs of one text differ by far more than a double's last digit
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("less"), r["start"], r["period"], r["length"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    top = F.col("top")
+    return found.withColumn("top", F.array_min(ranked)).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        top["start"].alias("start"),
+        top["length"].alias("length"),
+        top["period"].alias("period"),
+        F.floor(top["length"] * 1000 / top["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
