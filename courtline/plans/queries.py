@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
-from courtline.operators import archetypes, box, features, games, lineups, pages, projections, ratings, rosters, saved
-from courtline.session import work_path
+from courtline.operators import archetypes, box, features, games, lineups, pages, predictions, projections, ratings, rosters, saved
+from courtline.session import checkpoint_root, work_path
 from courtline.sources.html import html_table_rows as _html_table_rows
 from courtline.sources.landed import Landed
 from courtline.streaming import ingest as streams
@@ -338,6 +338,15 @@ def lineup_round_scores(spark: SparkSession, root: str) -> DataFrame:
     return features.lineup_round_scores(_compared(Landed(spark, root)))
 
 
+def predict_fantasy_points(spark: SparkSession, root: str) -> DataFrame:
+    """Points predicted for every current saved lineup row by a model of all earlier slates."""
+    checkpoint_root(spark)
+    t = Landed(spark, root)
+    rows = features.attach_actuals(lineup_features(t), _player_games(t), t.name_aliases)
+    examples = rows.select("league", "slate_date", "round", "name", "fp", "actual", features.feature_array()).checkpoint()
+    return predictions.predict_points(examples).drop("features")
+
+
 # ---------------------------------------------------------------- archetypes
 
 def _moments(t: Landed) -> DataFrame:
