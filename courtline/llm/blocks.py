@@ -25,21 +25,28 @@ def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int, *
     return given.select("id", *others, vector).groupBy("id").agg(F.min(F.struct(*others, "vector")).alias("row")).select("id", "row.*")
 
 
-def pair_blocks(queries: DataFrame, rows: DataFrame, part: str):
-    """Cogroup every query with all rows of the same ``part``, a block at a time.
+def pair_blocks(queries: DataFrame, rows: DataFrame, part: str | None = None):
+    """Cogroup every query with all rows, or with those of the same ``part``, a block at a time.
 
-    Both sides have a column ``id``.  However many rows a part has, no group
-    holds more than about ``QUERIES`` queries and ``ROWS`` rows, so a part with
-    most of the rows is spread like any other.
+    Both sides have a column ``id``.  No group holds more than about ``QUERIES``
+    queries and ``ROWS`` rows, so a part with most of the rows is spread like
+    any other.
     """
     queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])  # both sides may come from one table
-    blocks = lambda size: F.ceil(F.count("*") / size)
-    shape = rows.groupBy(part).agg(blocks(ROWS).alias("i_n")).join(queries.groupBy(part).agg(blocks(QUERIES).alias("j_n")), part)
-    place = lambda n: F.pmod(F.xxhash64("id"), n)
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    rows = rows.join(shape, part).withColumn("i", place("i_n")).withColumn("j", every("j_n")).drop("i_n", "j_n")
-    queries = queries.join(shape, part).withColumn("j", place("j_n")).withColumn("i", every("i_n")).drop("i_n", "j_n")
-    return queries.groupBy(part, "i", "j").cogroup(rows.groupBy(part, "i", "j"))
+    if part is None:
+        keys = ["i", "j"]
+        sizes = [F.lit(max(1, -(-side.count() // size))).alias(name) for side, size, name in ((rows, ROWS, "i_n"), (queries, QUERIES, "j_n"))]
+        rows, queries = rows.select("*", *sizes), queries.select("*", *sizes)
+    else:
+        keys = [part, "i", "j"]
+        blocks = lambda size: F.ceil(F.count("*") / size)
+        sizes = rows.groupBy(part).agg(blocks(ROWS).alias("i_n")).join(queries.groupBy(part).agg(blocks(QUERIES).alias("j_n")), part)
+        rows, queries = rows.join(sizes, part), queries.join(sizes, part)
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n).cast("bigint"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n).cast("bigint") - 1))
+    rows = rows.withColumn("i", place("i_n")).withColumn("j", every("j_n")).drop("i_n", "j_n")
+    queries = queries.withColumn("j", place("j_n")).withColumn("i", every("i_n")).drop("i_n", "j_n")
+    return queries.groupBy(*keys).cogroup(rows.groupBy(*keys))
 
 
 def best(found: DataFrame, k: int, score: str, row_id: str, *groups: str | Column) -> DataFrame:

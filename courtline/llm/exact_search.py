@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtline.llm.blocks import best, inner_products, integer_vectors, matrix, pair_blocks
 from courtline.llm.learning import bounded_sample
@@ -114,17 +113,17 @@ def top_k(
         ids, vectors, table = stored["id"].to_numpy(), matrix(stored["vector"]), _far(stored)
         squares = (vectors.astype(float) ** 2).sum(axis=1)
         found = [np.zeros((0, 3), np.int64)]
-        if len(ids):
+        if len(asked) and len(ids):
             for own, query, far, floor in zip(asked["id"].to_numpy(), matrix(asked["vector"]), _far(asked), asked["floor"].to_numpy()):
                 places, scores = search_block(query, own, far, floor, vectors, ids, table, squares, k)
                 found.append(np.column_stack([np.full(len(places), own), ids[places], scores]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found).T)))
 
     schema = "id bigint, vector array<bigint>, far array<float>"
-    table = rows.mapInArrow(measured, schema).withColumn("part", F.lit(0))
+    table = rows.mapInArrow(measured, schema)
     asked = integer_vectors(queries, id_col, vector_col, scale).mapInArrow(measured, schema)
-    asked = asked.mapInArrow(started, f"{schema}, floor bigint").withColumn("part", F.lit(0)).checkpoint()
-    found = pair_blocks(asked, table, "part").applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    asked = asked.mapInArrow(started, f"{schema}, floor bigint").checkpoint()
+    found = pair_blocks(asked, table).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     return best(found, k, "score", "vec_id", "query_id").select("query_id", "rank", "vec_id", "score")
 
 

@@ -69,8 +69,8 @@ def hard_negatives(
     spark = rows.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    given = rows.select(id_col, vector_col, F.col(label_col).alias("part")).where("part is not null")
-    rows = integer_vectors(given, id_col, vector_col, scale, "part").checkpoint()
+    given = rows.select(id_col, vector_col, F.col(label_col).alias("label")).where("label is not null")
+    rows = integer_vectors(given, id_col, vector_col, scale, "label").checkpoint()
     asked = rows.where(anchors)
 
     def same_label(asked: pa.Table, stored: pa.Table) -> pa.Table:
@@ -83,7 +83,7 @@ def hard_negatives(
                 found.append(np.column_stack([np.full(len(top), own), ids[top], scores[top]]))
         return pa.table(dict(zip(("anchor_id", "id", "score"), np.concatenate(found).T)))
 
-    found = pair_blocks(asked, rows, "part").applyInArrow(same_label, PAIRS)
+    found = pair_blocks(asked, rows, "label").applyInArrow(same_label, PAIRS)
     chosen = best(found, positives, "score", "id", "anchor_id")
     chosen = chosen.select("anchor_id", F.struct("rank", F.col("id").alias("positive_id"), "score").alias("p"))
     chosen = chosen.groupBy("anchor_id").agg(F.array_sort(F.collect_list("p")).alias("positives")).checkpoint()
@@ -99,9 +99,8 @@ def hard_negatives(
                 found.append(np.column_stack([np.full(len(top), own), ids[top], scores[top], slots]))
         return pa.table(dict(zip(("anchor_id", "id", "score", "slot"), np.concatenate(found).T)))
 
-    everywhere = lambda side: side.withColumnRenamed("part", "label").withColumn("part", F.lit(0))
-    searching = everywhere(asked).join(chosen.select(F.col("anchor_id").alias("id"), "limits"), "id")
-    found = pair_blocks(searching, everywhere(rows), "part").applyInArrow(other_labels, f"{PAIRS}, slot bigint")
+    searching = asked.join(chosen.select(F.col("anchor_id").alias("id"), "limits"), "id")
+    found = pair_blocks(searching, rows).applyInArrow(other_labels, f"{PAIRS}, slot bigint")
     slots = best(found, negatives, "score", "id", "anchor_id", "slot")
     merged = slots.groupBy("anchor_id").agg(F.array_sort(F.collect_list(F.struct("slot", (-F.col("score")).alias("below"), "id"))).alias("ranked"))
     pairs = merged.join(chosen, "anchor_id").select("anchor_id", "ranked", F.explode("positives").alias("p"))
