@@ -8,13 +8,13 @@ take part carry a status such as 'Did Not Play' in the minutes cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.parsing import starts_inactive, whole_number_or_null
 from courtline.functions.scoring import fp_tenths, sum_points, tenths_to_points
 from courtline.functions.teams import canonical_team
-from courtline.operators.fetches import latest_fetch
+from courtline.operators.fetches import latest_distinct_fetch
 
 PAGE_KEYS = ["league", "game_date", "home"]
 SLOT_KEYS = ["table_no", "row_no"]
@@ -37,15 +37,8 @@ def drop_inactive(rows: DataFrame, mp_col: str = "mp") -> DataFrame:
     return rows.where(~starts_inactive(mp_col))
 
 
-def stats_readable(rows: DataFrame) -> DataFrame:
-    """Keep rows whose scored stat cells are each null or a whole number."""
-    cond = F.lit(True)
-    for stat in SCORED_STATS:
-        cond = cond & whole_number_or_null(stat)
-    return rows.where(cond)
-
-
-def stats_unreadable() -> F.Column:
+def stats_unreadable() -> Column:
+    """Whether a scored stat cell is neither null nor a whole number."""
     cond = F.lit(False)
     for stat in SCORED_STATS:
         cond = cond | ~whole_number_or_null(stat)
@@ -59,13 +52,17 @@ USED_COLUMNS = PAGE_KEYS + ["n_tables"] + SLOT_KEYS + ["starters", "mp", *SCORED
 
 def current_box_rows(box_rows: DataFrame) -> DataFrame:
     """Rows of each page's latest fetch, repeated landings once (used columns only)."""
-    return latest_fetch(box_rows.select(*USED_COLUMNS), PAGE_KEYS, SLOT_KEYS)
+    return latest_distinct_fetch(box_rows.select(*USED_COLUMNS), PAGE_KEYS)
+
+
+def is_scored() -> Column:
+    """Whether a row is a player who took part and whose stats can be read."""
+    return ~F.col("starters").isin(*SUMMARY_ROWS) & ~starts_inactive("mp") & ~stats_unreadable()
 
 
 def score_rows(rows: DataFrame) -> DataFrame:
     """Played rows with typed stats (nulls count 0) and their fantasy points."""
-    played = stats_readable(drop_inactive(drop_summary_rows(rows)))
-    typed = played.withColumns({s: F.coalesce(F.col(s).try_cast("int"), F.lit(0)) for s in SCORED_STATS})
+    typed = rows.where(is_scored()).withColumns({s: F.coalesce(F.col(s).try_cast("int"), F.lit(0)) for s in SCORED_STATS})
     return typed.withColumn("fp", tenths_to_points(fp_tenths()))
 
 
@@ -147,7 +144,7 @@ def merge_box_pages(current: DataFrame, incoming: DataFrame) -> DataFrame:
     A page's rows are replaced when a later fetch arrives; older or repeated
     fetches change nothing.  Merging the result again is a no-op.
     """
-    return latest_fetch(current.unionByName(incoming), PAGE_KEYS, SLOT_KEYS)
+    return latest_distinct_fetch(current.unionByName(incoming), PAGE_KEYS)
 
 
 def team_fp_totals(player_games_df: DataFrame) -> DataFrame:

@@ -1,41 +1,37 @@
 """Choosing the current fetch of each landed page.
 
 Pages are fetched again hours or days later, and some landings are repeated.
-Only the rows of a page's latest fetch count.  The page maximum is computed
-with an aggregate (partial aggregation collapses refetches and copies before
-the shuffle) and applied with a semi join, which AQE can split when one page
-is hot; a window over the page would put all of a hot page into one task.
+Only the rows of a page's latest fetch count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_fetch(
-    df: DataFrame,
-    page_keys: Sequence[str],
-    slot_keys: Sequence[str] | None = None,
-    ts: str = "fetched_at",
-    dedupe_on: Sequence[str] | None = None,
-) -> DataFrame:
-    """Rows of each page's latest ``ts``.
-
-    With ``slot_keys`` repeated landings count once: rows of the latest fetch
-    are made distinct (landed copies are identical rows, so the whole row is
-    the key; pass ``dedupe_on`` when extra columns tell copies apart).  The
-    filter runs first, so only current rows reach the de-duplication, whose
-    partial aggregation collapses copies before they are shuffled.  Without
-    ``slot_keys`` repeated rows of the latest fetch all stay.
+def latest_fetch(df: DataFrame, page_keys: Sequence[str], ts: str = "fetched_at") -> DataFrame:
+    """Rows of each page's latest ``ts``; repeated rows of that fetch all stay.
+
+    The page maximum is an aggregate, applied with a semi join that adaptive
+    execution can split when one page is hot.
     """
     page_keys = list(page_keys)
     newest = df.groupBy(*page_keys).agg(F.max(ts).alias(ts))
-    rows = df.join(newest, on=page_keys + [ts], how="left_semi")
-    if slot_keys is None:
-        return rows
-    if dedupe_on is not None:
-        return rows.dropDuplicates(list(dedupe_on))
-    return rows.distinct()
+    return df.join(newest, on=page_keys + [ts], how="left_semi")
+
+
+def latest_distinct_fetch(df: DataFrame, page_keys: Sequence[str], ts: str = "fetched_at") -> DataFrame:
+    """Rows of each page's latest ``ts``, equal rows once, in a single pass over ``df``.
+
+    Rows that differ in nothing but the time are reduced to the newest before
+    they are shuffled, so a page that was landed thousands of times arrives as
+    one page.  A row belongs to the current fetch when its newest time is the
+    page's, which a window over the few rows left of each page tells.
+    """
+    content = [c for c in df.columns if c != ts]
+    newest = df.groupBy(*content).agg(F.max(ts).alias(ts))
+    latest = F.max(ts).over(Window.partitionBy(*page_keys))
+    return newest.withColumn("_latest", latest).where(F.col(ts) == F.col("_latest")).select(*df.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.teams import city_codes, code_of_city
-from courtline.operators.fetches import latest_fetch
+from courtline.operators.fetches import latest_distinct_fetch
 
 SEASON_START = dt.date(2025, 10, 21)
 
@@ -26,7 +26,7 @@ def scoreboard_games(lines: DataFrame, team_map: DataFrame) -> DataFrame:
     missing score on either line are dropped.
     """
     used = lines.select("league", "game_date", "table_no", "n_tables", "line", "city", "score", "fetched_at")
-    current = latest_fetch(used, ["league", "game_date"], ["table_no", "line"])
+    current = latest_distinct_fetch(used, ["league", "game_date"])
     game_lines = current.where(((F.col("table_no") % 3) == 0) & (F.col("table_no") < F.col("n_tables") - 3))
     coded = game_lines.join(city_codes(team_map), "city", "left").select(
         "league", "game_date", "table_no", "line", "score",

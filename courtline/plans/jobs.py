@@ -1,8 +1,10 @@
 """Jobs that store their results as dated datasets.
 
 Each job reads the landed tables below ``root`` and writes below ``out``,
-replacing only the (league, date) partitions it processed, so reruns and
-backfills are safe.  ``daily_slate_run`` chains them for one day per league.
+replacing only the (league, date) partitions it processed, so reruns are safe.
+``start`` and ``end`` limit a job to the dates between them, both included.
+``daily_slate_run`` chains the jobs for one day per league, ``backfill_slates_job``
+for every slate of a range.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from courtline.functions.names import with_name_key
 from courtline.operators import box, features, games, lineups, pages, projections, ratings, rosters, saved
 from courtline.plans import queries
-from courtline.sources.daily import read_daily, union_batches, write_daily
-from courtline.sources.landed import SCHEMAS, Landed
+from courtline.session import checkpoint_root
+from courtline.sources.daily import covered_days, read_daily, union_batches, write_daily
+from courtline.sources.landed import HISTORY_DAYS, SCHEMAS, Landed, in_range
 from courtline.streaming.ingest import PLAYER_GAMES, PROJECTIONS  # stored alike by jobs and streams
 
 QUARANTINE = "league BIGINT, game_date DATE, home STRING, table_no INT, row_no INT, starters STRING, mp STRING, reason STRING"
@@ -35,15 +38,6 @@ FEATURES = (
 )
 
 
-def _in_range(col: str, start: dt.date | None, end: dt.date | None):
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (F.col(col) >= F.lit(start))
-    if end is not None:
-        cond = cond & (F.col(col) <= F.lit(end))
-    return cond
-
-
 # ---------------------------------------------------------------- ingest
 
 def ingest_box_scores_job(
@@ -54,9 +48,9 @@ def ingest_box_scores_job(
     Returns the quarantine counts per league, date and reason.  Only the dates
     with landed rows in the range are replaced.
     """
-    t = Landed(spark, root)
-    rows = t.box_rows.where(_in_range("game_date", start, end))
-    day_games = games.scoreboard_games(t.scoreboard_lines.where(_in_range("game_date", start, end)), t.team_map)
+    t = Landed(spark, root, start, end)
+    rows = t.box_rows
+    day_games = games.scoreboard_games(t.scoreboard_lines, t.team_map)
     processed = rows.select("league", "game_date").distinct()
     write_daily(box.ingest_box_scores(rows, day_games), f"{out}/player_games", "game_date", processed)
     write_daily(box.box_ingest_quarantine(rows, day_games), f"{out}/quarantine", "game_date", processed)
@@ -64,9 +58,11 @@ def ingest_box_scores_job(
     return stored.groupBy("league", "game_date", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def ingest_projections_job(spark: SparkSession, root: str, out: str) -> None:
+def ingest_projections_job(
+    spark: SparkSession, root: str, out: str, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
     """Typed pool per slate into ``<out>/projections``, replacing only the slates landed."""
-    rows = Landed(spark, root).projection_rows
+    rows = Landed(spark, root, start, end).projection_rows
     processed = rows.select("league", "slate_date").distinct()
     write_daily(projections.ingest_projections(rows), f"{out}/projections", "slate_date", processed)
 
@@ -121,52 +117,64 @@ def refresh_game_history_job(spark: SparkSession, root: str, history: str) -> No
 def _read_or_empty(spark: SparkSession, path: str, schema: str, date_col: str) -> DataFrame:
     try:
         return read_daily(spark, path, schema, date_col)
-    except AnalysisException:  # nothing stored yet
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing stored yet
 
 
 # ---------------------------------------------------------------- per-date model inputs
 
-def update_rosters_job(spark: SparkSession, root: str, out: str) -> None:
+def update_rosters_job(
+    spark: SparkSession, root: str, out: str, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
     """One roster per slate date into ``<out>/rosters``."""
-    t = Landed(spark, root)
+    t = Landed(spark, root, start, end, HISTORY_DAYS)
     slates = t.projection_rows.select("league", F.col("slate_date").alias("as_of")).distinct()
     keyed = with_name_key(box.ingest_box_scores(t.box_rows, games.scoreboard_games(t.scoreboard_lines, t.team_map)), "player", t.name_aliases)
     write_daily(rosters.update_rosters(keyed, slates), f"{out}/rosters", "as_of", slates)
 
 
-def team_ratings_job(spark: SparkSession, root: str, out: str) -> None:
+def team_ratings_job(
+    spark: SparkSession, root: str, out: str, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
     """Ratings fitted on each slate's 16-day history into ``<out>/ratings`` (one as-of date each)."""
-    t = Landed(spark, root)
+    t = Landed(spark, root, start, end, HISTORY_DAYS)
     slates = t.projection_rows.select("league", F.col("slate_date").alias("as_of")).distinct()
     history = games.game_history(games.team_game_rows(games.scoreboard_games(t.scoreboard_lines, t.team_map)), slates)
     write_daily(ratings.team_ratings_all_dates(history), f"{out}/ratings", "as_of", slates)
 
 
-def fp_defense_scores_job(spark: SparkSession, root: str, out: str) -> None:
+def fp_defense_scores_job(
+    spark: SparkSession, root: str, out: str, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
     """Defense scores per game day into ``<out>/defense_scores`` (one file set per as-of date)."""
-    t = Landed(spark, root)
+    t = Landed(spark, root, start, end, HISTORY_DAYS)
     day_games = games.scoreboard_games(t.scoreboard_lines, t.team_map)
     totals = box.team_fp_totals(box.ingest_box_scores(t.box_rows, day_games))
-    days = day_games.select("league", F.col("game_date").alias("as_of")).distinct()
+    days = day_games.select("league", F.col("game_date").alias("as_of")).where(in_range("as_of", start, end)).distinct()
     scores = ratings.fp_defense_scores(box.team_game_fp(games.team_game_rows(day_games), totals), days)
     write_daily(scores, f"{out}/defense_scores", "as_of", days)
 
 
-def generate_lineups_job(spark: SparkSession, root: str, out: str, rounds: int = lineups.ROUNDS) -> None:
+def generate_lineups_job(
+    spark: SparkSession, root: str, out: str, rounds: int = lineups.ROUNDS, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
     """Lineup file per slate into ``<out>/lineups``.
 
     A slate's rounds are computed by one task and its partition is replaced
     only at job commit, so a stopped run never leaves partial rounds.
     """
-    t = Landed(spark, root)
+    t = Landed(spark, root, start, end, HISTORY_DAYS)
     slates = t.projection_rows.select("league", "slate_date").distinct()
     write_daily(lineups.generate_lineups(queries.lineup_pool(t), rounds), f"{out}/lineups", "slate_date", slates)
 
 
-def build_features_job(spark: SparkSession, root: str, out: str) -> None:
+def build_features_job(
+    spark: SparkSession, root: str, out: str, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
     """Feature table per slate date into ``<out>/features``."""
-    t = Landed(spark, root)
+    t = Landed(spark, root, start, end, HISTORY_DAYS)
     rows = queries.lineup_features(t).select(*features.BUILD_FEATURES_COLUMNS)
     slates = t.saved_lineups.select("league", "slate_date").distinct()
     write_daily(rows, f"{out}/features", "slate_date", slates)
@@ -178,18 +186,98 @@ EVALUATION = (
 )
 
 
-def projected_vs_actual_job(spark: SparkSession, root: str, out: str) -> None:
+def projected_vs_actual_job(
+    spark: SparkSession, root: str, out: str, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
     """Saved lineups with actual points into ``<out>/evaluation``, one folder per slate date.
 
     Rows are written by slate date, then name, then round.
     """
-    t = Landed(spark, root)
+    t = Landed(spark, root, start, end)
     compared = features.projected_vs_actual(
         saved.latest_saved_lineups(t.saved_lineups), queries.player_games_of(t), t.name_aliases
     )
     write_daily(compared, f"{out}/evaluation", "slate_date", sort_by=["name", "round"])
 
 
+# ---------------------------------------------------------------- all steps of a slate
+
+def _slate_work(
+    results: DataFrame, team_games: DataFrame, pool: DataFrame, slates: DataFrame, score_days: DataFrame, aliases: DataFrame
+) -> dict[str, DataFrame]:
+    """Rosters, ratings, defense scores, lineups and their features of all slates.
+
+    ``results`` are scored player-games and ``team_games`` the games of the days
+    before the slates; each step takes only those before a slate's own date.
+    ``slates`` and ``score_days``, the days that get defense scores, have league
+    and as_of.
+    """
+    roster = rosters.update_rosters(with_name_key(results, "player", aliases), slates)
+    scores = ratings.fp_defense_scores(box.team_game_fp(team_games, box.team_fp_totals(results)), score_days).checkpoint()
+    slate_ratings = ratings.team_ratings_all_dates(games.game_history(team_games, slates)).checkpoint()
+    prepared = projections.prepare_projections(pool, roster, aliases)
+    picked = lineups.generate_lineups(lineups.lineup_pool(prepared)).checkpoint()
+    context = features.slate_context(pool, slate_ratings)
+    return {
+        "rosters": roster,
+        "ratings": slate_ratings,
+        "defense_scores": scores,
+        "lineups": picked,
+        "features": features.attach_features(picked, context, slate_ratings, scores).select(*features.BUILD_FEATURES_COLUMNS),
+    }
+
+
+def backfill_slates_job(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    skip_done: bool = False,
+) -> None:
+    """Replay every past slate from ``start`` to ``end`` as if it were the day itself.
+
+    Rosters, ratings, defense scores, lineups, features and evaluation are
+    written below ``out``, one folder per date, and only dates of the range are
+    replaced.  A slate sees only games before its date, so ranges can be run in
+    any order and cut anywhere.  The evaluation is written last: with
+    ``skip_done`` a run after a stop leaves out the slates that have one.
+    """
+    checkpoint_root(spark)
+    t = Landed(spark, root, start, end, HISTORY_DAYS)
+    landed = t.projection_rows
+    if skip_done:
+        done = covered_days(spark, f"{out}/evaluation", "slate_date")
+        landed = landed.join(done, ["league", "slate_date"], "left_anti") if done is not None else landed
+    pool = projections.ingest_projections(landed).checkpoint()
+    slates = landed.select("league", "slate_date").distinct().checkpoint()
+    day_games = games.scoreboard_games(t.scoreboard_lines, t.team_map).checkpoint()
+    results = box.ingest_box_scores(t.box_rows, day_games).checkpoint()
+    days = day_games.select("league", F.col("game_date").alias("as_of")).distinct()
+    as_of = slates.withColumnRenamed("slate_date", "as_of")
+    work = _slate_work(results, games.team_game_rows(day_games), pool, as_of, days, t.name_aliases)
+
+    scored = days.where(in_range("as_of", start, end))
+    write_daily(work["rosters"], f"{out}/rosters", "as_of", as_of)
+    write_daily(work["ratings"], f"{out}/ratings", "as_of", as_of)
+    write_daily(work["defense_scores"].where(in_range("as_of", start, end)), f"{out}/defense_scores", "as_of", scored)
+    write_daily(work["lineups"], f"{out}/lineups", "slate_date", slates)
+    write_daily(work["features"], f"{out}/features", "slate_date", slates)
+    compared = features.projected_vs_actual(work["lineups"], results, t.name_aliases)
+    write_daily(compared, f"{out}/evaluation", "slate_date", slates)
+
+
+def replayed_slates(spark: SparkSession, out: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Backfilled lineups with their features and the points really scored, from ``start`` to ``end``."""
+    key = ["league", "slate_date", "round", "name"]
+    stored = lambda name, schema: read_daily(spark, f"{out}/{name}", schema, "slate_date", start, end)
+    context = stored("features", FEATURES).select(*key, "ortg", "drtg", "games", "l_ortg", "l_drtg", "dscore")
+    actual = stored("evaluation", EVALUATION).select(*key, "actual")
+    return stored("lineups", LINEUPS).join(context, key, "left").join(actual, key, "left").select(
+        *key, "pos", "team", "opp", "player_team", "loc", "fp", "cost", "ortg", "drtg", "games", "l_ortg", "l_drtg", "dscore", "actual"
+    )
+
+
 # ---------------------------------------------------------------- the daily run
 
 def _window(df: DataFrame, date_col: str, run_dates: DataFrame, days_before: int, days_after: int = 0) -> DataFrame:
@@ -213,23 +301,24 @@ def daily_slate_run(spark: SparkSession, root: str, out: str, run_dates: DataFra
     For each league's run date D (default: its newest slate): ingest D-1's
     results (landed rows, or stored pages for days not landed), refresh the
     game history, rosters as of D and defense scores as of D-1, ingest D's
-    projections, then write D's lineups and their features.  Inputs are cut to
-    the 29 days the run needs before anything is shuffled.  Returns D's
-    lineups with their features.
+    projections, then write D's lineups and their features.  Only the days that
+    the run needs are read.  Returns D's lineups with their features.
     """
-    t = Landed(spark, root)
-    run_dates = run_dates if run_dates is not None else run_dates_of(t)
-    run_dates = run_dates.checkpoint(eager=True)
+    checkpoint_root(spark)
+    run_dates = run_dates if run_dates is not None else run_dates_of(Landed(spark, root))
+    run_dates = run_dates.checkpoint()
+    first, last = run_dates.agg(F.min("run_date"), F.max("run_date")).first()
+    t = Landed(spark, root, first, last, HISTORY_DAYS)
     yesterday = run_dates.select("league", F.date_sub("run_date", 1).alias("game_date"))
     today = run_dates.select("league", F.col("run_date").alias("slate_date"))
 
     # results and games of the window, landed first, stored pages for missing days
-    lines = _window(t.scoreboard_lines, "game_date", run_dates, 29)
+    lines = _window(t.scoreboard_lines, "game_date", run_dates, HISTORY_DAYS)
     landed_games = games.scoreboard_games(lines, t.team_map)
-    store = _window(t.page_store.withColumnRenamed("page_date", "game_date"), "game_date", run_dates, 29, 0).withColumnRenamed("game_date", "page_date")
+    store = _window(t.page_store.withColumnRenamed("page_date", "game_date"), "game_date", run_dates, HISTORY_DAYS).withColumnRenamed("game_date", "page_date")
     page_games = pages.page_scoreboard_games(store, t.team_map)
     all_games = games.refresh_game_history(games.team_game_rows(landed_games), games.team_game_rows(page_games))
-    landed_results = box.ingest_box_scores(_window(t.box_rows, "game_date", run_dates, 29), landed_games)
+    landed_results = box.ingest_box_scores(_window(t.box_rows, "game_date", run_dates, HISTORY_DAYS), landed_games)
     page_results = pages.page_box_scores(store, page_games).join(
         landed_results.select("league", "game_date").distinct(), ["league", "game_date"], "left_anti"
     )
@@ -237,15 +326,6 @@ def daily_slate_run(spark: SparkSession, root: str, out: str, run_dates: DataFra
     write_daily(results.join(yesterday, ["league", "game_date"], "left_semi"), f"{out}/player_games", "game_date", yesterday)
     write_daily(all_games.join(yesterday, ["league", "game_date"], "left_semi"), f"{out}/game_history", "game_date", yesterday)
 
-    # rosters as of D, defense scores as of D-1
-    as_of_today = run_dates.select("league", F.col("run_date").alias("as_of"))
-    roster = rosters.update_rosters(with_name_key(results, "player", t.name_aliases), as_of_today)
-    write_daily(roster, f"{out}/rosters", "as_of", as_of_today)
-    totals = box.team_fp_totals(results)
-    as_of_yesterday = yesterday.select("league", F.col("game_date").alias("as_of"))
-    dscores = ratings.fp_defense_scores(box.team_game_fp(all_games, totals), as_of_yesterday)
-    write_daily(dscores, f"{out}/defense_scores", "as_of", as_of_yesterday)
-
     # today's projections: landed, or the stored page when none landed
     landed_pool = projections.ingest_projections(t.projection_rows.join(today, ["league", "slate_date"], "left_semi"))
     page_pool = pages.page_projections(store).join(today, ["league", "slate_date"], "left_semi").join(
@@ -254,12 +334,12 @@ def daily_slate_run(spark: SparkSession, root: str, out: str, run_dates: DataFra
     pool = union_batches([landed_pool, page_pool]).checkpoint(eager=True)
     write_daily(pool, f"{out}/projections", "slate_date", today)
 
-    # today's lineups and their features
-    prepared = projections.prepare_projections(pool, roster, t.name_aliases)
-    picked = lineups.generate_lineups(lineups.lineup_pool(prepared)).checkpoint(eager=True)
-    write_daily(picked, f"{out}/lineups", "slate_date", today)
-    slate_ratings = ratings.team_ratings_all_dates(games.game_history(all_games, as_of_today))
-    context = features.slate_context(pool, slate_ratings)
-    featured = features.attach_features(picked, context, slate_ratings, dscores).select(*features.BUILD_FEATURES_COLUMNS)
-    write_daily(featured, f"{out}/features", "slate_date", today)
+    # rosters and ratings as of D, defense scores as of D-1, today's lineups and their features
+    as_of_today = today.withColumnRenamed("slate_date", "as_of")
+    as_of_yesterday = yesterday.withColumnRenamed("game_date", "as_of")
+    work = _slate_work(results, all_games, pool, as_of_today, as_of_yesterday, t.name_aliases)
+    write_daily(work["rosters"], f"{out}/rosters", "as_of", as_of_today)
+    write_daily(work["defense_scores"], f"{out}/defense_scores", "as_of", as_of_yesterday)
+    write_daily(work["lineups"], f"{out}/lineups", "slate_date", today)
+    write_daily(work["features"], f"{out}/features", "slate_date", today)
     return read_daily(spark, f"{out}/features", FEATURES, "slate_date").join(today, ["league", "slate_date"], "left_semi")

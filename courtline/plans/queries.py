@@ -14,10 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
-from courtline.operators import archetypes, box, features, games, lineups, pages, predictions, projections, ratings, rosters, saved
+from courtline.operators import (
+    archetypes,
+    backtests,
+    box,
+    features,
+    games,
+    lineups,
+    pages,
+    predictions,
+    projections,
+    ratings,
+    reconcile,
+    rosters,
+    saved,
+)
 from courtline.session import checkpoint_root, work_path
 from courtline.sources.html import html_table_rows as _html_table_rows
-from courtline.sources.landed import Landed
+from courtline.sources.landed import HISTORY_DAYS, Landed
 from courtline.streaming import ingest as streams
 
 
@@ -131,6 +145,12 @@ def game_history(spark: SparkSession, root: str) -> DataFrame:
     return _history(Landed(spark, root))
 
 
+def reconcile_results(spark: SparkSession, root: str) -> DataFrame:
+    """Games and box-score pages next to each other, with what is missing or differs."""
+    t = Landed(spark, root)
+    return reconcile.reconcile_results(_games(t), t.box_rows)
+
+
 # ---------------------------------------------------------------- box scores
 
 def drop_summary_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -328,14 +348,23 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return features.feature_vectors(lineup_features(Landed(spark, root)))
 
 
-def projected_vs_actual(spark: SparkSession, root: str) -> DataFrame:
-    """Current saved lineup rows with the player's actual fantasy points."""
-    return _compared(Landed(spark, root))
+def projected_vs_actual(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Current saved lineup rows with the player's actual fantasy points, for slates from ``start`` to ``end``."""
+    return _compared(Landed(spark, root, start, end))
 
 
-def lineup_round_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Projected against actual points of every current saved lineup."""
-    return features.lineup_round_scores(_compared(Landed(spark, root)))
+def lineup_round_scores(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Projected against actual points of every current saved lineup, for slates from ``start`` to ``end``."""
+    return features.lineup_round_scores(_compared(Landed(spark, root, start, end)))
+
+
+def backtest_lineups(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Projected, actual and best possible points of the lineups generated for every past slate."""
+    checkpoint_root(spark)
+    t = Landed(spark, root, start, end, HISTORY_DAYS)
+    results = _player_games(t).checkpoint()
+    scored = backtests.pool_with_actuals(lineup_pool(t), results, t.name_aliases).checkpoint()
+    return backtests.backtest_lineups(scored)
 
 
 def predict_fantasy_points(spark: SparkSession, root: str) -> DataFrame:
@@ -419,9 +448,12 @@ def median_performance(spark: SparkSession, root: str) -> DataFrame:
     return archetypes.median_performance(_zscores(t), _archetypes(t)).select("league", "opp", "cat", "perf")
 
 
-def defense_vs_archetype(spark: SparkSession, root: str) -> DataFrame:
-    """How each opponent shifts each archetype's output: median z-score and games counted."""
-    t = Landed(spark, root)
+def defense_vs_archetype(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """How each opponent shifts each archetype's output: median z-score and games counted.
+
+    Players' averages, archetypes and performances all come from the games from ``start`` to ``end``.
+    """
+    t = Landed(spark, root, start, end)
     return archetypes.median_performance(_zscores(t), _archetypes(t))
 
 
@@ -490,6 +522,17 @@ def daily_slate_run(spark: SparkSession, root: str, out: str | None = None) -> D
     return run(spark, root, out or work_path(spark, "daily-slate-run"))
 
 
+def backfill_slates(
+    spark: SparkSession, root: str, out: str | None = None, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Replay all past slates and return their lineups with features and real points."""
+    from courtline.plans import jobs
+
+    out = out or work_path(spark, "backfill")
+    jobs.backfill_slates_job(spark, root, out, start, end)
+    return jobs.replayed_slates(spark, out, start, end)
+
+
 # ---------------------------------------------------------------- ingest diagnostics
 
 def box_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:

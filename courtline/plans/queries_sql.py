@@ -538,3 +538,19 @@ SELECT s.league, s.slate_date,
   CASE WHEN p.full_positions = 5 THEN p.c::BIGINT END AS min_cost,
   coalesce(p.full_positions = 5 AND p.c <= 60000, false) AS feasible
 FROM pool_slates s LEFT JOIN per_slate p ON s.league = p.league AND s.slate_date = p.slate_date"""
+
+RECONCILE_RESULTS = f"""WITH {GAMES_CTE}, {CURRENT_BOX_CTE},
+page_rows AS (
+  SELECT league, game_date, {_canonical('home')} AS home, table_no, n_tables,
+    CASE WHEN {_PLAYED} THEN coalesce(TRY_CAST(pts AS BIGINT), 0) ELSE 0 END AS points
+  FROM box_cur
+), sides AS (
+  SELECT league, game_date, home,
+    sum(CASE WHEN table_no > 0 AND table_no = n_tables // 2 THEN points ELSE 0 END)::BIGINT AS home_points,
+    sum(CASE WHEN table_no = 0 THEN points ELSE 0 END)::BIGINT AS away_points
+  FROM page_rows GROUP BY ALL
+)
+SELECT league, game_date, home, g.home_score, g.away_score, s.home_points, s.away_points,
+  CASE WHEN s.home_points IS NULL THEN 'no_page' WHEN g.home_score IS NULL THEN 'no_game'
+    WHEN g.home_score <> s.home_points OR g.away_score <> s.away_points THEN 'differs' ELSE 'ok' END AS status
+FROM games g FULL JOIN sides s USING (league, game_date, home)"""

@@ -7,7 +7,10 @@ and push filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _STAT_CELLS = (
     "fg fga fg_pct fg3 fg3a fg3_pct ft fta ft_pct orb drb trb ast stl blk tov pf pts plus_minus"
@@ -44,6 +47,16 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+def in_range(date_col: str, start: dt.date | None, end: dt.date | None) -> Column:
+    """Whether a date lies from ``start`` to ``end``, both included; a missing limit leaves that end open."""
+    condition = F.lit(True)
+    if start is not None:
+        condition = condition & (F.col(date_col) >= F.lit(start))
+    if end is not None:
+        condition = condition & (F.col(date_col) <= F.lit(end))
+    return condition
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -53,14 +66,39 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# The date column of each dated table.
+SLATE_TABLES = {"projection_rows": "slate_date", "saved_lineups": "slate_date"}
+RESULT_TABLES = {"scoreboard_lines": "game_date", "box_rows": "game_date", "page_store": "page_date"}
+
+# Rosters look back 28 days from a slate, ratings and the day before's defense scores 17.
+HISTORY_DAYS = 28
+
+
 class Landed:
-    """Lazy access to the landed tables below one root folder."""
+    """Lazy access to the landed tables below one root folder.
+
+    With ``start`` or ``end``, slate tables hold only slates of that range, both
+    ends included.  Result tables hold the same days and ``history`` days before
+    ``start``.  The limits are plain filters on the date columns, so they reach
+    the scans.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None, history: int = 0
+    ):
         self.spark = spark
         self.root = root
+        self.start = start
+        self.end = end
+        self.history = history
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        table = read_table(self.spark, self.root, name)
+        if name in SLATE_TABLES:
+            return table.where(in_range(SLATE_TABLES[name], self.start, self.end))
+        if name in RESULT_TABLES:
+            first = self.start - dt.timedelta(days=self.history) if self.start else None
+            return table.where(in_range(RESULT_TABLES[name], first, self.end))
+        return table

@@ -13,7 +13,7 @@ from tests.conftest import sf_dir
 EAGER = {
     "stream_box_scores", "stream_scoreboard_games", "stream_projections", "daily_slate_run",
     "archetype_model", "player_archetypes", "median_performance", "defense_vs_archetype",
-    "predict_fantasy_points",
+    "predict_fantasy_points", "backfill_slates", "backtest_lineups",
 }
 
 JOBS = sorted(
@@ -43,7 +43,7 @@ def test_date_range_reaches_the_scans(spark):
     # every scan of a dated table (box rows, scoreboard lines) carries the range
     dated = [lines[i] for i, line in enumerate(lines) if line.startswith("ReadSchema") and "game_date" in line]
     pushed = [lines[i - 1] for i, line in enumerate(lines) if line.startswith("ReadSchema") and "game_date" in line]
-    assert len(dated) == 4
+    assert len(dated) == 2
     assert all("GreaterThanOrEqual(game_date,2025-11-01)" in p and "LessThanOrEqual(game_date,2025-12-15)" in p for p in pushed)
 
 
@@ -58,3 +58,10 @@ def test_lineup_windows_reuse_the_slate_shuffle(spark):
     exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
     assert sum("REPARTITION_BY_NUM" in line for line in exchanges) == 1
     assert not any("pos#" in line for line in exchanges)
+
+
+def test_latest_box_rows_take_one_scan_and_combine_before_the_shuffle(spark):
+    plan = _plan(queries.latest_box_pages(spark, sf_dir("sf0.001")))
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+    steps = [line.split(") ")[1].strip() for line in plan.splitlines() if line.startswith("(")]
+    assert steps.index("HashAggregate") < steps.index("Exchange")
