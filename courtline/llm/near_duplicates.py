@@ -11,17 +11,16 @@ linked when their sets' Jaccard similarity reaches the threshold.
    posterior probability of reaching the threshold falls below ``MISS``; the
    pairs that survive are confirmed on the full shingle sets.
 4. Buckets whose texts are not all connected by then are compared in blocks,
-   leaving out pairs that are connected already.  First only the likeliest
-   partners of a text are confirmed, which joins most of a large group; the last
-   pass confirms all that are left.  So no link that could join two groups is
-   left out, and a large group never gives all its pairs.
+   which hold each text's shingle set once.  A block confirms its pairs itself,
+   leaves out those that are connected already, and returns only links that join
+   two groups, so it never gives more links than it has texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,7 @@ HASHES = ROWS * BANDS
 STEP = 51  # MinHash values compared before each look at the posterior
 MISS = 1e-4  # posterior probability of a link at which a pair is given up
 BLOCK = 1024  # texts of a bucket compared at once
-PARTNERS = (1, 16, None)  # likeliest partners of a text confirmed from each block, pass by pass; None: all
+BLOCK_SHINGLES = 1 << 20  # and the shingles that they have in all
 BROADCAST_ROWS = 2_000_000  # ids of candidates are broadcast up to here and shuffled beyond
 
 _rng = np.random.default_rng(20)
@@ -166,29 +165,52 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _block_pairs(batches: Iterator[pa.RecordBatch], partners: int | None) -> Iterator[pa.RecordBatch]:
-    """Plausible pairs of unconnected texts in each block pair of a bucket, the likeliest ``partners`` of each text.
+def first_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first band on which the sketches of each pair agree; ``BANDS`` if there is none."""
+    same = (a == b).reshape(-1, BANDS, ROWS).all(axis=2)
+    return np.where(same.any(axis=1), same.argmax(axis=1), BANDS)
 
-    Rows come sorted by bucket and block, so a group is complete when the next
-    one begins.
-    """
 
-    def pairs(group: pa.Table) -> pa.RecordBatch:
-        left = group["straggler"].to_numpy(zero_copy_only=False)
-        ids, comps = group["id"].to_numpy(), group["component"].to_numpy()
-        sizes = group["n_shingles"].to_numpy()
-        sketch = _as_rows(group["sketch"].combine_chunks())
-        lefts, rights = np.flatnonzero(left), np.flatnonzero(~left)
-        found = []
-        for i in lefts:
-            j = rights[comps[rights] != comps[i]]
-            j = j[np.minimum(sizes[j], sizes[i]) >= THRESHOLD * np.maximum(sizes[j], sizes[i])]
-            equal = agreement(np.broadcast_to(sketch[i], (len(j), HASHES)), sketch[j])
-            j = j[np.argsort(-equal, kind="stable")[: np.count_nonzero(equal)][:partners]]
-            found.append(np.stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
-        a, b = np.unique(np.concatenate(found or [np.zeros((2, 0), np.int64)], axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+def block_links(group: pa.Table) -> pa.RecordBatch:
+    """Links that join groups of texts within one pair of blocks.
 
+    Texts that share several buckets are compared in the first one only.
+    """
+    ids, sizes = group["id"].to_numpy(), group["n_shingles"].to_numpy()
+    roots = group["component"].to_numpy().copy()
+    sketch = _as_rows(group["sketch"].combine_chunks())
+    band = group["band"][0].as_py()
+    straggler = group["straggler"].to_numpy(zero_copy_only=False)
+    shingles = np.frombuffer(b"".join(group["shingles"].to_pylist()), np.uint64)
+    numbers = np.unique(shingles, return_inverse=True)[1]
+    begins = np.concatenate([[0], np.cumsum(sizes)])
+    own = np.zeros(len(shingles), bool)
+    rights = np.flatnonzero(~straggler)
+    percent = round(100 * THRESHOLD)
+    found = []
+    for i in np.flatnonzero(straggler):
+        j = rights[roots[rights] != roots[i]]
+        j = j[np.minimum(sizes[j], sizes[i]) >= THRESHOLD * np.maximum(sizes[j], sizes[i])]
+        mine = np.broadcast_to(sketch[i], (len(j), HASHES))
+        at = first_band(mine, sketch[j]) == band
+        j = j[at]
+        j = j[agreement(mine[at], sketch[j]) > 0]
+        if not len(j):
+            continue
+        own[numbers[begins[i] : begins[i + 1]]] = True
+        starts = np.cumsum(sizes[j]) - sizes[j]
+        both = np.add.reduceat(own[numbers[np.arange(sizes[j].sum()) + np.repeat(begins[j] - starts, sizes[j])]], starts, dtype=np.int64)
+        own[numbers[begins[i] : begins[i + 1]]] = False
+        j = j[(both > 0) & (100 * both >= percent * (sizes[i] + sizes[j] - both))]
+        joined, first = np.unique(roots[j], return_index=True)
+        found.extend((ids[i], ids[k]) for k in j[first])
+        roots[np.isin(roots, joined)] = roots[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _all_block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by bucket and block, so a group is complete when the next one begins."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -198,11 +220,11 @@ def _block_pairs(batches: Iterator[pa.RecordBatch], partners: int | None) -> Ite
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
         start = 0
         for cut in cuts:
-            yield pairs(table.slice(start, cut - start))
+            yield block_links(table.slice(start, cut - start))
             start = cut
-        rest = table.slice(start).combine_chunks()
+        rest = table.slice(start)
     if rest is not None and rest.num_rows:
-        yield pairs(rest)
+        yield block_links(rest)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,13 +246,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # texts with equal sets are one text from here on, known by their smallest id
     filled = sketches.where("n_shingles > 0")
     classes = filled.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    copied = classes.where("copies > 1").select("set_a", "set_b", "first")
+    copied = bounded_broadcast(classes.where("copies > 1").select("set_a", "set_b", "first").checkpoint(), BROADCAST_ROWS)
     copies = filled.select("id", "set_a", "set_b").join(copied, ["set_a", "set_b"]).select("id", "first").checkpoint()
     repeats = copies.where("id != first")
     firsts = filled.join(repeats, "id", "left_anti")
 
     # buckets of texts that agree on a band
-    members = firsts.select("id", F.explode("bands").alias("bucket"))
+    members = firsts.select("id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     shared = (
         members.groupBy("bucket")
         .agg(F.min("id").alias("pivot"), F.count("*").alias("members"))
@@ -241,27 +263,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = firsts.join(near, "id").select("id", "n_shingles", "sketch").checkpoint()
     sets = texts.join(near, "id").select("id", "text").mapInArrow(_sets, "id bigint, shingles binary").checkpoint()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-        b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-        return pairs.join(a, "a").join(b, "b").mapInArrow(_confirmed, "a bigint, b bigint").checkpoint()
-
     # every text against the smallest id of its buckets
     pairs = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     pairs = pairs.join(known.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a").join(
         known.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b"
     )
-    links = confirmed(pairs.mapInArrow(_survivors, "a bigint, b bigint"))
-    groups = connected_components(links)
-
-    for partners in PARTNERS:
-        blocks = _blocks(_open_members(members, groups).join(known, "id"))
-        pairs = blocks.mapInArrow(partial(_block_pairs, partners=partners), "a bigint, b bigint").distinct().checkpoint()
-        if pairs.isEmpty():
-            break
-        groups = connected_components(groups.toDF("a", "b").unionByName(confirmed(pairs)))
+    pairs = pairs.mapInArrow(_survivors, "a bigint, b bigint")
+    pairs = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"
+    )
+    groups = connected_components(pairs.mapInArrow(_confirmed, "a bigint, b bigint"))
 
-    groups = connected_components(groups.toDF("a", "b").unionByName(repeats.select(F.col("first").alias("a"), F.col("id").alias("b"))))
+    # the other texts of buckets that hold several groups
+    open_members = _open_members(members, groups).join(known.select("id", "sketch"), "id").join(sets, "id")
+    links = _blocks(open_members).mapInArrow(_all_block_links, "a bigint, b bigint").checkpoint()
+    groups = groups.toDF("a", "b").unionByName(links)
+    groups = connected_components(groups.unionByName(repeats.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     result = sketches.join(groups, sketches["id"] == groups["node"], "left")
     return result.select(
         F.col("id").alias("doc_id"),
@@ -275,32 +292,33 @@ def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Texts of the buckets that are not connected yet, with their component and the bucket's largest one.
 
     Buckets of two texts are settled by the comparison with the smallest id.
-    Of buckets of several bands that hold the same texts, one is enough.
+    Of buckets of several bands that hold the same texts, the first is enough.
     """
     placed = (
         members.where("members > 2")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        .select("bucket", "band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     )
     ids = F.sum(F.xxhash64("id").cast("decimal(38,0)"))
+    blocks = lambda texts, shingles: F.ceil(F.greatest(texts / BLOCK, shingles / BLOCK_SHINGLES))
     largest = (
-        placed.groupBy("bucket", "component")
-        .agg(F.count("*").alias("count"), ids.alias("ids"))
-        .groupBy("bucket")
+        placed.groupBy("bucket", "band", "component")
+        .agg(F.count("*").alias("count"), F.sum("n_shingles").alias("shingles"), ids.alias("ids"))
+        .groupBy("bucket", "band")
         .agg(
-            F.max_by("component", F.struct("count", "component")).alias("main"),
-            F.max("count").alias("most"),
+            F.max(F.struct("count", "component", "shingles")).alias("main"),
             F.sum("count").alias("all"),
+            F.sum("shingles").alias("shingles"),
             F.sum("ids").alias("ids"),
         )
-        .where("most < all")
+        .where("main.count < all")
         .groupBy("all", "ids")
-        .agg(F.min(F.struct("bucket", "main", "most")).alias("one"))
+        .agg(F.min(F.struct("band", "bucket", "main", "shingles")).alias("one"))
         .select(
             "one.bucket",
-            "one.main",
-            F.ceil((F.col("all") - F.col("one.most")) / BLOCK).alias("rows"),
-            F.ceil(F.col("all") / BLOCK).alias("columns"),
+            F.col("one.main.component").alias("main"),
+            blocks(F.col("all") - F.col("one.main.count"), F.col("one.shingles") - F.col("one.main.shingles")).alias("rows"),
+            blocks(F.col("all"), F.col("one.shingles")).alias("columns"),
         )
     )
     return placed.join(largest, "bucket")
@@ -309,7 +327,7 @@ def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal a bucket's texts into pairs of blocks: those outside its main group against all of them."""
     place = F.xxhash64("id")
-    columns = ["bucket", "i", "j", "id", "component", "n_shingles", "sketch"]
+    columns = ["bucket", "band", "i", "j", "id", "component", "n_shingles", "sketch", "shingles"]
     left = members.where("component != main").select(
         "*", F.pmod(place, "rows").alias("i"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("columns") - 1)).alias("j")
     )
