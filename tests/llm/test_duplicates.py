@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from courtline.llm import near_duplicates as near_duplicates_module
 from courtline.llm.embeddings import near_duplicate_vectors
 from courtline.llm.fingerprints import compare, fingerprint_texts, merge
 from courtline.llm.near_duplicates import agreement, minhash, near_duplicates, sketch_bytes
@@ -102,12 +103,40 @@ def test_fingerprints_estimate_similarity_and_merge(spark):
     assert compare("", "") == (1.0, 1.0) and compare("", made[6]) == (0.0, 0.0)
 
 
-def test_fingerprints_of_short_texts_are_right(spark):
+def test_fingerprints_of_short_texts_are_right_on_average(spark):
     rng = random.Random(4)
     pairs = []
-    for n in range(10, 101, 5):
+    for n in list(range(10, 101, 5)) * 20:
         words = [f"w{rng.randrange(10**6)}" for _ in range(n)]
-        pairs.append((" ".join(words), " ".join(words[: n - n // 4] + ["other"] * (n // 4))))
-    made = fingerprint_texts(spark.createDataFrame(pairs, "a string, b string"), {"a": "x", "b": "y"}).collect()
-    expected = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
-    assert sorted(compare(r["x"], r["y"])[0] for r in made) == pytest.approx(sorted(expected))
+        pairs.append((len(pairs), " ".join(words), " ".join(words[: n - n // 4] + ["other"] * (n // 4)), "x"))
+    rows = spark.createDataFrame(pairs, "id int, a string, b string, text string")
+    made = fingerprint_texts(rows, {"a": "x", "b": "y"}, {"near": ("a", "b"), "same": ("a", "a")}).collect()
+    expected = {i: len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for i, a, b, _ in pairs}
+    errors = [r["near"] - expected[r["id"]] for r in made]
+    assert abs(np.mean(errors)) < 0.02 and np.mean(np.abs(errors)) < 0.12
+    assert all(r["same"] == 1 and r["x"] for r in made)
+    assert [r["near"] for r in made] == [compare(r["x"], r["y"])[0] for r in made]
+    kept, whole = sum(len(r["x"]) for r in made) / 12, sum(len(shingles(a)) for _, a, _, _ in pairs)
+    assert 0.45 < kept / whole < 0.55
+
+
+def test_a_large_group_below_the_threshold_gives_no_more_links_than_texts(spark, monkeypatch):
+    """Texts that share about 65% of their shingles; a few pairs are close enough to link."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(120)]
+    texts = {}
+    for i in range(300):
+        words = list(base)
+        for place in rng.sample(range(0, 120, 6), 3):
+            words[place] = f"x{rng.randrange(10**6)}"
+        texts[i] = " ".join(words)
+    sets = {i: shingles(t) for i, t in texts.items()}
+    expected = groups(texts, lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    assert 1 < len(set(expected.values())) < 300
+
+    links, original = [], near_duplicates_module.connected_components
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 64)
+    monkeypatch.setattr(near_duplicates_module, "connected_components", lambda df: (links.append(df.count()), original(df))[1])
+    rows = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(rows).collect()} == expected
+    assert max(links) <= 2 * len(texts)
