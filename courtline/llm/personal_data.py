@@ -19,7 +19,8 @@ from courtline.session import checkpoint_root
 KINDS = ("email", "ip", "card", "phone", "term")
 
 # Lookarounds keep a match from being tried inside a run that has failed already, so long runs take linear time.
-EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Repetitions that never give back what they took need no stack, however long they are.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
@@ -28,6 +29,7 @@ NEAR = 48  # characters before and after a value in which words count as near
 LEAST_CONTEXTS = 3  # different surroundings in which a word must stand near the same value
 GENERALISE, REMOVE = 0.5, 0.9  # disclosure from which a word is generalised, removed
 BROADCAST_ROWS = 100_000
+CHUNK = 256  # matches of a text placed at once; appending to short arrays keeps texts with very many matches fast
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -60,14 +62,25 @@ def located(text: Column, pattern: Column, kind: str) -> Column:
     pieces = F.filter(pieces, lambda p: p["value"].isNotNull())
     number = F.lit(KINDS.index(kind))
 
-    def step(state: Column, piece: Column) -> Column:
+    def place(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["gap"]
         end = start + F.length(piece["value"])
         span = F.struct(start.alias("start"), number.alias("kind"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    return F.aggregate(pieces, begin, step, lambda state: state["spans"])
+    def place_chunk(placed: Column, chunk: Column) -> Column:
+        at = F.coalesce(F.try_element_at(placed, F.lit(-1))["at"], F.lit(0))
+        begin = F.struct(at.alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+        return F.concat(placed, F.array(F.aggregate(chunk, begin, place)))
+
+    def place_all(pieces: Column) -> Column:
+        chunks = F.transform(
+            F.sequence(F.lit(0), F.floor(F.size(pieces) / CHUNK).cast("int")), lambda c: F.slice(pieces, c * CHUNK + 1, F.lit(CHUNK))
+        )
+        none = F.array().cast(f"array<struct<at:int,spans:array<{_SPAN}>>>")
+        return F.flatten(F.transform(F.aggregate(chunks, none, place_chunk), lambda done: done["spans"]))
+
+    return F.get(F.transform(F.array(pieces), place_all), 0)  # in a lambda the matches are found once, not once per chunk
 
 
 def known_spans(text: Column) -> Column:

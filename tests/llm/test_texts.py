@@ -161,3 +161,13 @@ def test_packed_batches_hold_the_words_of_every_text(spark):
     assert all(len(r["text"].split()) == r["length"] <= r["bucket"] for r in got)
     assert sorted(r["text"] for r in got if r["length"] == 3) == ["a b  c", "x y z", "x y z", "x y z"]
     assert "".join(r["text"] for r in sorted(got, key=lambda r: r["start"]) if r["length"] > 3) == texts[2][1]
+
+
+def test_personal_data_in_texts_with_very_many_parts(spark):
+    """Made-up addresses: one with 200,000 host parts, and a text with 50,000 of them."""
+    long_host = "a@" + ".".join(["b"] * 200_000)
+    many = "é " + "x@y.zz, " * 50_000
+    rows = spark.createDataFrame([(1, f"to {long_host} now"), (2, many)], "doc_id int, text string")
+    got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(rows).collect()}
+    assert [(s["start"], s["end"]) for s in got[1]] == [(3, 3 + len(long_host))]
+    assert [(s["start"], s["end"]) for s in got[2]] == [(2 + 8 * i, 8 + 8 * i) for i in range(50_000)]
