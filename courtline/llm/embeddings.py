@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -88,8 +89,8 @@ def fit_quantiser(sample: np.ndarray, vectors: int, seed: int = 0) -> Quantiser:
     return Quantiser(centroids, parts, [_k_means(left[:, p], CODEWORDS, rng) for p in parts])
 
 
-def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unit vectors as bytes, and a key that equal ones share; null for vectors without a direction."""
+def _units(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Unit vectors of ``width`` components as bytes, and a key that equal ones share; null for vectors without a direction."""
     for batch in batches:
         keys, vectors = [], []
         for value in batch.column(1):
@@ -99,7 +100,7 @@ def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 most = np.abs(row).max()
                 row = row / most if np.isfinite(most) and most > 0 else None
             if row is not None:
-                row = row / np.linalg.norm(row) + 0.0
+                row = np.pad(row / np.linalg.norm(row) + 0.0, (0, width - len(row)))
             vectors.append(None if row is None else row.tobytes())
             keys.append(None if row is None else hashlib.blake2b(vectors[-1], digest_size=16).digest())
         yield pa.RecordBatch.from_arrays(
@@ -148,26 +149,26 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     ``component_id`` (smallest id reachable over links, its own included) and
     ``kept`` (whether that is its own id), one row per vector.  Ids are
     integers; rows with a null id are left out.  Vectors that are null, empty,
-    zero or hold a null or non-finite component are linked with nothing, and so
-    are those whose length is not the commonest one.
+    zero or hold a null or non-finite component are linked with nothing.  A
+    shorter vector counts as ending in zeros.
     """
     spark = rows.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
     given = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where("id is not null")
-    units = given.mapInArrow(_unit, "id bigint, key binary, vector binary")
+    width = given.agg(F.max(F.size("v"))).first()[0] or 0
+    units = given.mapInArrow(partial(_units, width=width), "id bigint, key binary, vector binary")
     classes = (
         units.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     ).checkpoint()
-    common = classes.groupBy(F.length("vector").alias("n")).agg(F.count("*").alias("c")).orderBy(F.desc("c"), "n").first()
-    if common is None:
+    distinct = classes.count()
+    if not distinct:
         lone = F.col("id")
         return units.select(lone.alias("vec_id"), F.lit(0).cast("bigint").alias("n_links"), lone.alias("component_id"), F.lit(True).alias("kept"))
-    indexed = classes.where(F.length("vector") == common["n"])
-    sample = bounded_sample(indexed.select("id", "vector"), "id", SAMPLE_VECTORS).orderBy("id").toPandas()
+    sample = bounded_sample(classes.select("id", "vector"), "id", SAMPLE_VECTORS).orderBy("id").toPandas()
     if not len(sample):
-        sample = indexed.select("vector").limit(1).toPandas()
-    model = spark.sparkContext.broadcast(fit_quantiser(_rows(sample["vector"]), common["c"]))
+        sample = classes.select("vector").limit(1).toPandas()
+    model = spark.sparkContext.broadcast(fit_quantiser(_rows(sample["vector"]), distinct))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +189,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
                 )
 
     schema = "id bigint, copies bigint, vector binary, home bigint, codes binary, least double, probes array<bigint>"
-    coded = indexed.select("id", "copies", "vector").mapInArrow(encode, schema).checkpoint()
+    coded = classes.select("id", "copies", "vector").mapInArrow(encode, schema).checkpoint()
     members = coded.select(F.col("home").alias("list"), "id", "copies", "vector", "codes", "least")
     queries = coded.select(F.explode("probes").alias("list"), "id", "vector")
     blocks = lambda name: F.ceil(F.count("*") / BLOCK).alias(name)

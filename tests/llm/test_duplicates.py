@@ -70,8 +70,10 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
             vectors[base * 10 + copy] = (centre + rng.normal(size=16) * 0.05 * copy).tolist()
     for i in range(300):
         vectors[5000 + i] = [2.0 * x for x in vectors[0]]
-    odd = {9000: None, 9001: [], 9002: [0.0] * 16, 9003: [None] + [1.0] * 15, 9004: [float("nan")] * 16, 9005: [1.0, 2.0]}
-    unit = {i: np.array(v) / np.linalg.norm(v) for i, v in vectors.items()}
+    for i in range(40):  # shorter vectors, near each other but not equal
+        vectors[6000 + i] = (np.array([3.0, -2.0, 1.0]) + rng.normal(size=3) * 0.1).tolist()
+    odd = {9000: None, 9001: [], 9002: [0.0] * 16, 9003: [None] + [1.0] * 15, 9004: [float("nan")] * 16}
+    unit = {i: np.pad(v, (0, 16 - len(v))) / np.linalg.norm(v) for i, v in vectors.items()}
     linked = lambda a, b: a in unit and b in unit and unit[a] @ unit[b] >= 0.95
     rows = spark.createDataFrame(list((vectors | odd).items()), "vec_id bigint, embedding array<double>")
     got = {r["vec_id"]: r for r in near_duplicate_vectors(rows).collect()}
