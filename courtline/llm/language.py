@@ -92,7 +92,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its share of the posterior."""
         words = _WORDS.findall((text or "").lower())
-        if not words or not self.languages:
+        # some words are numbers, such as fractions or Roman numerals that are one character
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         known = self.known.get(0, {})
         rows = [known.get(w, -1) for w in words]

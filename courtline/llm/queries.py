@@ -77,8 +77,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words in padded batches, in the length buckets that pad least."""
-    docs = read(spark, root, "documents").select("doc_id", word_count().alias("n_tokens"))
-    return packing.pack(docs.checkpoint())
+    return packing.pack_texts(read(spark, root, "documents"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
