@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.batches import few_rows
 from courtline.llm.numbering import running_offsets
 from courtline.llm.shingles import mix as scramble
 from courtline.session import ship_package
@@ -224,7 +225,7 @@ def mix_texts(docs: DataFrame, plan: pd.DataFrame, id_col: str = "doc_id", text_
     place, held = rows.columns.index(text_col), rows.columns.index("_ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [
                 slice_words(text, [(r["from"], r["to"]) for r in ranges])
                 for text, ranges in zip(batch.column(place).to_pylist(), batch.column(held).to_pylist())

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.joins import bounded_broadcast
+from courtline.llm.batches import few_rows
 from courtline.llm.components import connected_components
 from courtline.llm.shingles import WIDTH, mix, shingle_sets
 from courtline.session import checkpoint_root, ship_package
@@ -143,7 +144,7 @@ def _as_rows(column: pa.Array) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         packed = pa.array([own.tobytes() for own in shingle_sets(batch.column(1))], pa.large_binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), packed.cast(pa.binary())], names=["id", "shingles"])
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.batches import few_rows
 from courtline.llm.mixture import WORD
 from courtline.llm.numbering import running_offsets
 from courtline.session import ship_package
@@ -69,7 +70,7 @@ def cut_texts(docs: DataFrame, id_col: str, text_col: str, context: int = CONTEX
     ship_package(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             rows, pieces, lengths, words = [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 text = text.as_py() or ""

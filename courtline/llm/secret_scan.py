@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from courtline.llm.batches import few_rows
 from courtline.session import ship_package
 
 ASSIGN = re.compile(
@@ -132,7 +133,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = re.compile(pattern)
-        for batch in batches:
+        for batch in few_rows(batches):
             spans, texts = [], []
             for text in batch.column(1).to_pylist():
                 found = find_secrets(text, allowed)
@@ -155,7 +156,7 @@ def redact_texts(docs: DataFrame, text_col: str = "text", allow: tuple[str, ...]
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = re.compile(pattern)
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [redact(text, find_secrets(text, allowed)) for text in batch.column(place).to_pylist()]
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
 

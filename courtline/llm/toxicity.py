@@ -1,9 +1,9 @@
 """Toxicity by a weighted lexicon matched with Aho-Corasick.
 
-Texts are folded first: lower case, look-alike letters of other scripts to
-Latin ones, digits and signs that stand for letters to those letters.  The
-lexicon holds words and word beginnings with a weight each, learned from
-labelled texts.  A text's hits, without those inside exception phrases, are
+Texts are folded first: lower case, accented and full-width letters to plain
+ones, look-alike letters of other scripts to Latin ones, digits and signs that
+stand for letters to those letters.  The lexicon holds words and word beginnings
+with a weight each, learned from labelled texts.  A text's hits, without those inside exception phrases, are
 summed over windows of the whole text and divided by a measure of the window's
 length; a logistic curve turns the strongest window into a score.  So a few
 weak hits here and there do not add up over a long text, and a toxic passage
@@ -13,6 +13,7 @@ counts wherever it stands.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.batches import few_rows
 from courtline.llm.learning import bounded_sample
 from courtline.session import ship_package
 
@@ -33,6 +35,14 @@ BEGINNINGS = (4, 5, 6, 7)  # lengths of word beginnings that can be terms
 MIN_WEIGHT = 1.0
 WINDOW = 1_000  # words whose hits are summed; windows overlap by half
 
+# accented and full-width letters: those that decompose into one letter and marks
+_VARIANTS = {
+    c: bare[0]
+    for c in map(chr, range(128, 1 << 16))
+    if unicodedata.decomposition(c)
+    and len(bare := [x for x in unicodedata.normalize("NFKD", c).lower() if unicodedata.category(x) != "Mn"]) == 1
+    and bare[0].isalpha()
+}
 # look-alike Cyrillic and Greek letters, and digits and signs written for letters
 LOOKALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "н": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o", "р": "p",
@@ -40,13 +50,17 @@ LOOKALIKES = {
     "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i",
 }
-_FOLD = str.maketrans(LOOKALIKES | {"\n": " ", "\t": " "})  # words are counted by spaces
+_FOLD = str.maketrans({c: LOOKALIKES.get(bare, bare) for c, bare in _VARIANTS.items()} | LOOKALIKES | {"\n": " ", "\t": " "})  # words are counted by spaces
 _WORDS = re.compile(r"[^\W_]+")
+_EXCLAMATION = re.compile(r"!(?![^\W_])")  # stands for a letter only where one follows
 
 
 def fold(text: str | None) -> str:
     """Lower case with look-alikes and substitutions undone and line breaks as spaces; as long as the lower-cased text."""
-    return (text or "").lower().translate(_FOLD)
+    text = (text or "").lower()
+    if "!" in text:
+        text = _EXCLAMATION.sub(".", text)
+    return text.translate(_FOLD)
 
 
 @dataclass
@@ -247,7 +261,7 @@ def reject_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5,
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in batches:
+        for batch in few_rows(batches):
             yield batch.filter(pa.array([own.score(text.as_py()) < threshold for text in batch.column(place)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

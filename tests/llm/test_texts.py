@@ -8,7 +8,7 @@ import sys
 import numpy as np
 
 import corpus_pipeline
-from courtline.llm import chat, language, mixture, packing, personal_data, secret_scan, toxicity
+from courtline.llm import chat, language, mixture, packing, personal_data, queries, secret_scan, toxicity
 from courtline.llm.mixture import cycling_weights, permuted, share_out, slice_words
 
 LOG = "conv_id int, message int, seq int, kind string, role string, text string"
@@ -171,3 +171,28 @@ def test_personal_data_in_texts_with_very_many_parts(spark):
     got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(rows).collect()}
     assert [(s["start"], s["end"]) for s in got[1]] == [(3, 3 + len(long_host))]
     assert [(s["start"], s["end"]) for s in got[2]] == [(2 + 8 * i, 8 + 8 * i) for i in range(50_000)]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, "the cat sat on the mat" if i % 2 else "der hund lag auf dem bett", "en" if i % 2 else "de") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    model = language.fit_language_model(docs)
+    assert [model.predict(t)[0] for t in ("½", "² Ⅷ 12", "", None, "½ the cat", "hund²")] == ["und"] * 4 + ["en", "de"]
+
+
+def test_folding_reads_signs_as_letters_only_inside_words():
+    """"Fop" stands for an insult in this made-up lexicon."""
+    model = toxicity.ToxicityModel({"fop": 9.0, "fip": 9.0})
+    toxic = ["you fop", "you fop!", "you FOP!!", "you fôp.", "you \uff46\uff4f\uff50", "you f!p", "you f0p"]
+    assert all(model.score(text) > 0.5 for text in toxic)
+    assert model.score("you top! f! op") < 0.5
+
+
+def test_packed_documents_carry_their_words(spark, tmp_path):
+    texts = ["a b  c", "", None, "d " * 5_000, "a b  c"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = queries.packed_documents(spark, str(tmp_path)).orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(texts):
+        pieces = [r for r in packed if r["doc_id"] == i]
+        assert "".join(r["text"] for r in pieces).split() == (text or "").split()
+        assert all(r["length"] == len(r["text"].split()) <= r["bucket"] for r in pieces)
