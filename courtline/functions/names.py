@@ -11,31 +11,38 @@ and 'Jaren Jackson Jr.'), which is why joins on the key pick one row per key.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from courtline.functions.joins import bounded_broadcast
-from courtline.session import ship_package
 
 # name_aliases is a short fixed list of alternative spellings.
 ALIASES_MAX_ROWS = 100_000
 
 
-def _strip(text):
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", text)
-    return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+@cache
+def accented_letters() -> tuple[str, str]:
+    """Every letter that is one letter and combining marks, and that letter for each, in the same order."""
+    accented, plain = [], []
+    for letter in map(chr, range(sys.maxunicode + 1)):
+        parts = unicodedata.decomposition(letter)
+        if parts and not parts.startswith("<") and unicodedata.category(letter) != "Mn":
+            left = [c for c in unicodedata.normalize("NFD", letter) if unicodedata.category(c) != "Mn"]
+            if len(left) == 1:
+                accented.append(letter)
+                plain.append(left[0])
+    return "".join(accented), "".join(plain)
 
 
-@F.pandas_udf(StringType())
-def strip_accents(names: pd.Series) -> pd.Series:
-    """Remove combining marks after canonical decomposition (Arrow-batched)."""
-    return names.map(_strip, na_action="ignore")
+def strip_accents(name: Column) -> Column:
+    """Letters without their combining marks; signs made of several letters, such as Hangul syllables, stay whole."""
+    accented, plain = accented_letters()
+    stripped = F.regexp_replace(F.translate(name, accented, plain), r"\p{Mn}+", "")
+    return F.when(name.rlike(r"[^\x00-\x7F]"), stripped).otherwise(name)
 
 
 def key_from_unaccented(name: Column) -> Column:
@@ -47,7 +54,6 @@ def key_from_unaccented(name: Column) -> Column:
 
 def with_name_key(df: DataFrame, name_col: str, aliases: DataFrame, out: str = "name_key") -> DataFrame:
     """Add the join key of ``name_col`` as column ``out``."""
-    ship_package(df.sparkSession)
     lookup = bounded_broadcast(
         aliases.select(F.col("alias").alias("_alias"), F.col("name").alias("_alias_name")),
         ALIASES_MAX_ROWS,

@@ -1,14 +1,17 @@
-"""How lineups would have done: projected, actual and best possible points of past slates."""
+"""How projections and lineups would have done on past slates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.functions.names import with_name_key
 from courtline.operators.features import attach_actuals
-from courtline.operators.lineups import MICRO, ROUNDS, best_lineup, generate_lineups
+from courtline.operators.lineups import MICRO, ROUNDS, best_lineup, generate_lineups, lineup_rounds
 
 SLATE = ["league", "slate_date"]
+DECAYS = (85, 90, 95, 100)  # percent of the working points that a picked player keeps
+PROJECTED_STATS = {"fp": "fp", "pts": "pts", "reb": "trb", "ast": "ast", "stl": "stl", "blk": "blk", "tov": "tov"}
 
 
 def pool_with_actuals(pool: DataFrame, player_games: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -30,3 +33,45 @@ def backtest_lineups(scored_pool: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     picked = generate_lineups(scored_pool, rounds).join(actual, [*SLATE, "name"])
     totals = picked.groupBy(*SLATE, "round").agg(F.sum("fp").alias("projected"), F.sum("actual").alias("actual"))
     return totals.join(possible, SLATE)
+
+
+def tune_decay(scored_pool: DataFrame, decays: tuple[int, ...] = DECAYS, rounds: int = ROUNDS) -> DataFrame:
+    """Points really scored by each slate's lineups under several markdowns of picked players.
+
+    One row per league and decay: number of slates, and averaged over them the
+    mean and the best round, and the number of different players picked.
+    """
+    actual = scored_pool.select(*SLATE, "name", "actual")
+    by_slate = None
+    for decay in decays:
+        picked = lineup_rounds(scored_pool, rounds, decay_percent=decay).join(actual, [*SLATE, "name"])
+        scores = picked.groupBy(*SLATE, "round").agg(F.sum("actual").alias("score"), F.collect_set("name").alias("names"))
+        slates = scores.groupBy(*SLATE).agg(
+            F.avg("score").alias("mean"), F.max("score").alias("best"), F.size(F.array_distinct(F.flatten(F.collect_list("names")))).alias("players")
+        )
+        slates = slates.withColumn("decay", F.lit(decay))
+        by_slate = slates if by_slate is None else by_slate.unionByName(slates)
+    return by_slate.groupBy("league", "decay").agg(
+        F.count("*").alias("slates"), F.avg("mean").alias("mean_actual"), F.avg("best").alias("best_actual"), F.avg("players").alias("players")
+    )
+
+
+def projection_accuracy(pool: DataFrame, player_games: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Mean and mean absolute error of every projected stat, over all projected players who played.
+
+    The player-game is found by name key; of several, the one with the highest
+    score counts, then the first team, then the first name.
+    """
+    stats = sorted(set(PROJECTED_STATS.values()) - {"fp"})
+    choice = F.struct((-F.col("fp")).alias("less"), "team", "player", "fp", *stats)
+    games = with_name_key(player_games, "player", aliases).groupBy("league", F.col("game_date").alias("slate_date"), "name_key")
+    compared = with_name_key(pool, "player", aliases).join(games.agg(F.min(choice).alias("best_game")), [*SLATE, "name_key"])
+    errors = [
+        F.struct(F.lit(stat).alias("stat"), (F.col(stat) - F.col("best_game")[played]).alias("error")) for stat, played in PROJECTED_STATS.items()
+    ]
+    return (
+        compared.select("league", F.inline(F.array(*errors)))
+        .where("error is not null")
+        .groupBy("league", "stat")
+        .agg(F.count("*").alias("compared"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae"))
+    )

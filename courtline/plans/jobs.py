@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
 from courtline.operators import box, features, games, lineups, pages, projections, ratings, rosters, saved
+from courtline.operators.fetches import latest_distinct_fetch
 from courtline.plans import queries
 from courtline.session import checkpoint_root
-from courtline.sources.daily import covered_days, read_daily, union_batches, write_daily
+from courtline.sources.daily import append_daily, covered_days, read_daily, union_batches, write_daily
 from courtline.sources.landed import HISTORY_DAYS, SCHEMAS, Landed, in_range
 from courtline.streaming.ingest import PLAYER_GAMES, PROJECTIONS  # stored alike by jobs and streams
 
@@ -67,30 +68,35 @@ def ingest_projections_job(
     write_daily(projections.ingest_projections(rows), f"{out}/projections", "slate_date", processed)
 
 
-def merge_box_pages_job(spark: SparkSession, root: str, current: str) -> None:
-    """Upsert landed box rows into the stored current table (latest fetch per page).
+def merge_box_pages_job(spark: SparkSession, root: str, store: str) -> None:
+    """Add landed box rows that the store lacks, each page and fetch with its own rows.
 
-    Only the dates of the incoming rows are read and rewritten; an older or
-    repeated fetch changes nothing.
+    Stored rows stay as they are, and ``current_box_pages`` picks the latest
+    fetch.  A run that stopped half way is completed by the next one, and a
+    repeated run adds nothing.
     """
-    incoming = Landed(spark, root).box_rows
-    schema = SCHEMAS["box_rows"]
-    touched = incoming.select("league", "game_date").distinct()
-    stored = _read_or_empty(spark, current, schema, "game_date").join(touched, ["league", "game_date"], "left_semi")
-    merged = box.merge_box_pages(stored, incoming).checkpoint(eager=True)
-    write_daily(merged, current, "game_date", touched)
+    incoming = Landed(spark, root).box_rows.distinct()
+    slot = [*box.PAGE_KEYS, *box.SLOT_KEYS, "fetched_at"]
+    stored = _read_or_empty(spark, store, SCHEMAS["box_rows"], "game_date").select(*slot)
+    append_daily(incoming.join(stored, slot, "left_anti"), store, "game_date")
+
+
+def current_box_pages(spark: SparkSession, store: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The latest fetch of every page that ``merge_box_pages_job`` has stored, from ``start`` to ``end``."""
+    return latest_distinct_fetch(read_daily(spark, store, SCHEMAS["box_rows"], "game_date", start, end), box.PAGE_KEYS)
 
 
 def page_box_scores_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Score stored box pages into ``<out>/player_games`` for their dates only.
+    """Score stored box pages into ``<out>/player_games`` for days without landed box rows.
 
     Returns the number of error pages without a table, per league and day.
     """
+    checkpoint_root(spark)
     t = Landed(spark, root)
-    page_games = pages.page_scoreboard_games(t.page_store, t.team_map)
-    scored = pages.page_box_scores(t.page_store, page_games)
-    processed = pages.box_page_rows(t.page_store).select("league", "game_date").distinct()
-    write_daily(scored, f"{out}/player_games", "game_date", processed)
+    landed = t.box_rows.select("league", "game_date").distinct()
+    rows = pages.box_page_rows(t.page_store).join(landed, ["league", "game_date"], "left_anti").checkpoint()
+    scored = box.player_games(rows, pages.page_scoreboard_games(t.page_store, t.team_map))
+    write_daily(scored, f"{out}/player_games", "game_date", rows.select("league", "game_date").distinct())
     return pages.skipped_box_pages(t.page_store)
 
 
@@ -170,6 +176,14 @@ def generate_lineups_job(
     write_daily(lineups.generate_lineups(queries.lineup_pool(t), rounds), f"{out}/lineups", "slate_date", slates)
 
 
+def predicted_lineups_job(
+    spark: SparkSession, root: str, out: str, start: dt.date | None = None, end: dt.date | None = None
+) -> None:
+    """Lineups by predicted points into ``<out>/predicted_lineups``, one folder per slate."""
+    slates = Landed(spark, root, start, end).projection_rows.select("league", "slate_date").distinct()
+    write_daily(queries.predicted_lineups(spark, root, start, end), f"{out}/predicted_lineups", "slate_date", slates)
+
+
 def build_features_job(
     spark: SparkSession, root: str, out: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> None:
@@ -223,7 +237,7 @@ def _slate_work(
         "ratings": slate_ratings,
         "defense_scores": scores,
         "lineups": picked,
-        "features": features.attach_features(picked, context, slate_ratings, scores).select(*features.BUILD_FEATURES_COLUMNS),
+        "features": features.attach_features(picked, context, scores).select(*features.BUILD_FEATURES_COLUMNS),
     }
 
 

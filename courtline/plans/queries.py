@@ -31,7 +31,7 @@ from courtline.operators import (
 )
 from courtline.session import checkpoint_root, work_path
 from courtline.sources.html import html_table_rows as _html_table_rows
-from courtline.sources.landed import HISTORY_DAYS, Landed
+from courtline.sources.landed import HISTORY_DAYS, Landed, in_range
 from courtline.streaming import ingest as streams
 
 
@@ -100,9 +100,8 @@ def _defense_scores(t: Landed) -> DataFrame:
 
 def lineup_features(t: Landed) -> DataFrame:
     """Current saved lineup rows with every lineup column and the six features."""
-    slate_ratings = _slate_ratings(t)
-    context = features.slate_context(_pool(t), slate_ratings)
-    return features.attach_features(_current_saved(t), context, slate_ratings, _defense_scores(t))
+    context = features.slate_context(_pool(t), _slate_ratings(t))
+    return features.attach_features(_current_saved(t), context, _defense_scores(t))
 
 
 def _compared(t: Landed) -> DataFrame:
@@ -335,7 +334,7 @@ def one_hot_teams(spark: SparkSession, root: str) -> DataFrame:
 def slate_context(spark: SparkSession, root: str) -> DataFrame:
     """Per slate: mean ratings of the playing teams and the number of games."""
     t = Landed(spark, root)
-    return features.slate_context(_pool(t), _slate_ratings(t))
+    return features.slate_context(_pool(t), _slate_ratings(t)).drop("rated")
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
@@ -358,13 +357,42 @@ def lineup_round_scores(spark: SparkSession, root: str, start: dt.date | None =
     return features.lineup_round_scores(_compared(Landed(spark, root, start, end)))
 
 
+def projection_accuracy(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """How far the projections of every stat were off, for slates from ``start`` to ``end``."""
+    t = Landed(spark, root, start, end)
+    return backtests.projection_accuracy(_pool(t), _player_games(t), t.name_aliases)
+
+
+def _scored_pool(t: Landed) -> DataFrame:
+    """Lineup pool of every slate with results, with the points really scored."""
+    results = _player_games(t).checkpoint()
+    return backtests.pool_with_actuals(lineup_pool(t), results, t.name_aliases).checkpoint()
+
+
+def tune_decay(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Points really scored by past slates' lineups when picked players are marked down by more or less."""
+    checkpoint_root(spark)
+    return backtests.tune_decay(_scored_pool(Landed(spark, root, start, end, HISTORY_DAYS)))
+
+
+def predicted_lineups(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Lineups of every slate by predicted points, learned from all players of all earlier slates."""
+    checkpoint_root(spark)
+    t = Landed(spark, root, None, end)
+    pool = _pool(t).checkpoint()
+    results = _player_games(t).checkpoint()
+    context = features.slate_context(pool, _slate_ratings(t))
+    players = lineups.lineup_pool_with_stats(lineup_pool(t), pool)
+    rows = features.attach_actuals(features.attach_features(players, context, _defense_scores(t)), results, t.name_aliases)
+    examples = rows.select(*lineups.LINEUP_COLUMNS, "actual", features.feature_array()).checkpoint()
+    predicted = predictions.predict_points(examples).where(in_range("slate_date", start, end))
+    return lineups.predicted_lineups(predicted.checkpoint())
+
+
 def backtest_lineups(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Projected, actual and best possible points of the lineups generated for every past slate."""
     checkpoint_root(spark)
-    t = Landed(spark, root, start, end, HISTORY_DAYS)
-    results = _player_games(t).checkpoint()
-    scored = backtests.pool_with_actuals(lineup_pool(t), results, t.name_aliases).checkpoint()
-    return backtests.backtest_lineups(scored)
+    return backtests.backtest_lineups(_scored_pool(Landed(spark, root, start, end, HISTORY_DAYS)))
 
 
 def predict_fantasy_points(spark: SparkSession, root: str) -> DataFrame:

@@ -554,3 +554,15 @@ SELECT league, game_date, home, g.home_score, g.away_score, s.home_points, s.awa
   CASE WHEN s.home_points IS NULL THEN 'no_page' WHEN g.home_score IS NULL THEN 'no_game'
     WHEN g.home_score <> s.home_points OR g.away_score <> s.away_points THEN 'differs' ELSE 'ok' END AS status
 FROM games g FULL JOIN sides s USING (league, game_date, home)"""
+
+PROJECTION_ACCURACY = f"""WITH {PREPARED_CTE},
+best_games AS (
+  SELECT *, row_number() OVER (PARTITION BY league, game_date, name_key ORDER BY fp DESC, team, player) AS rn FROM keyed_games
+), errors AS (
+  SELECT p.league, unnest(['fp', 'pts', 'reb', 'ast', 'stl', 'blk', 'tov']) AS stat,
+    unnest([p.fp - g.fp, p.pts - g.pts, p.reb - g.trb, p.ast - g.ast, p.stl - g.stl, p.blk - g.blk, p.tov - g.tov]) AS error
+  FROM pool_keyed p JOIN best_games g
+    ON p.league = g.league AND p.slate_date = g.game_date AND p.name_key = g.name_key AND g.rn = 1
+)
+SELECT league, stat, count(error) AS compared, avg(error) AS bias, avg(abs(error)) AS mae
+FROM errors WHERE error IS NOT NULL GROUP BY league, stat"""

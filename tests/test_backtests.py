@@ -137,3 +137,39 @@ def test_every_status_of_reconciled_results(spark):
         "LAL": (99, 98, None, None, "no_page"),
         "DEN": (None, None, 30, 12, "no_game"),
     }
+
+
+def test_decays_keep_their_laws(spark):
+    root = sf_dir("sf0.001")
+    got = {(r.league, r.decay): r for r in queries.tune_decay(spark, root, FIRST, MIDDLE).collect()}
+    assert {decay for _, decay in got} == set(backtests.DECAYS)
+    by_slate = defaultdict(list)
+    for r in queries.backtest_lineups(spark, root, FIRST, MIDDLE).collect():
+        by_slate[(r.league, r.slate_date)].append(r.actual)
+    for league in {league for league, _ in got}:
+        slates = [scores for (own, _), scores in by_slate.items() if own == league]
+        usual, never = got[(league, 95)], got[(league, 100)]
+        assert usual.slates == len(slates)
+        assert usual.mean_actual == pytest.approx(sum(sum(s) / len(s) for s in slates) / len(slates))
+        assert usual.best_actual == pytest.approx(sum(map(max, slates)) / len(slates))
+        assert never.players == 9 and never.mean_actual == pytest.approx(never.best_actual)
+
+
+def test_lineups_by_predicted_points(spark, scratch):
+    root = sf_dir("sf0.001")
+    rows = queries.predicted_lineups(spark, root, FIRST, MIDDLE).collect()
+    by_round = defaultdict(list)
+    for r in rows:
+        by_round[(r.league, r.slate_date, r["round"])].append(r)
+    assert rows and {day for _, day, _ in by_round} <= {FIRST + dt.timedelta(days=i) for i in range(3)}
+    for lineup in by_round.values():
+        assert sorted(r.pos for r in lineup) == ["C", "PF", "PF", "PG", "PG", "SF", "SF", "SG", "SG"]
+        assert sum(r.cost for r in lineup) <= 60_000 and len({r.name for r in lineup}) == 9
+    # by the model's own points no projected lineup is better than the first one
+    pool = {(r.league, r.slate_date, r.name): r.predicted for r in rows}
+    for r in queries.generate_lineups(spark, root).where(F.col("slate_date").between(FIRST, MIDDLE)).groupBy("league", "slate_date", "round").agg(F.collect_list("name").alias("names")).collect():
+        known = [pool.get((r.league, r.slate_date, name)) for name in r.names]
+        if None not in known:
+            assert sum(known) <= sum(x.predicted for x in by_round[(r.league, r.slate_date, 1)]) + 1e-3
+    jobs.predicted_lineups_job(spark, root, scratch, FIRST, MIDDLE)
+    assert spark.read.parquet(f"{scratch}/predicted_lineups").where("present").count() == len(rows)

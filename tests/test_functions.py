@@ -1,11 +1,12 @@
 """Hand cases: scalar functions, name keys, lookback windows, rosters and home/away orientation."""
 
 import datetime as dt
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
-from courtline.functions.names import with_name_key
+from courtline.functions.names import accented_letters, strip_accents, with_name_key
 from courtline.functions.parsing import parse_salary, player_cell_fields
 from courtline.functions.scoring import fp_tenths, tenths_to_points
 from courtline.functions.teams import canonical_team
@@ -158,3 +159,12 @@ def test_player_cells_match_the_rule_on_random_cells(spark):
         return (get(1), get(2), get(5), get(3), get(6))
 
     assert got == {c: rule(c) for c in cells}
+
+
+def test_every_accented_letter_loses_its_marks(spark):
+    accented, plain = accented_letters()
+    assert len(accented) == len(plain) > 1000 and "é" in accented and "Ø" not in accented
+    names = [(c, f"x{c}y") for c in accented] + [("-", "e\u0301\u0323 Łuka"), ("-", "")]
+    got = spark.createDataFrame(names, "letter string, name string").select("name", strip_accents(F.col("name")).alias("bare")).collect()
+    for row in got:
+        assert row.bare == "".join(c for c in unicodedata.normalize("NFD", row.name) if unicodedata.category(c) != "Mn")

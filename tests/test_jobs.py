@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtline.plans import jobs, queries
@@ -53,17 +55,56 @@ def test_history_refresh_rerun_adds_nothing(spark, scratch):
     assert len(once) == queries.refresh_game_history(spark, root).count()
 
 
-def test_merge_box_pages_is_idempotent(spark, scratch):
+def test_merged_box_pages_survive_a_stop_and_take_later_fetches(spark, scratch):
     root = sf_dir("odd")
-    current = os.path.join(scratch, "current")
-    jobs.merge_box_pages_job(spark, root, current)
-    from courtline.sources.landed import SCHEMAS
-
-    once = read_daily(spark, current, SCHEMAS["box_rows"], "game_date")
-    n = once.count()
-    assert n == queries.latest_box_pages(spark, root).count()
-    jobs.merge_box_pages_job(spark, root, current)
-    assert read_daily(spark, current, SCHEMAS["box_rows"], "game_date").count() == n
+    store = os.path.join(scratch, "store")
+    jobs.merge_box_pages_job(spark, root, store)
+    once = _rows(jobs.current_box_pages(spark, store))
+    files = sorted(str(f) for f in pathlib.Path(store).rglob("*.parquet"))
+    assert len(once) == queries.latest_box_pages(spark, root).count()
+    jobs.merge_box_pages_job(spark, root, store)
+    assert spark.read.parquet(store).count() == spark.read.parquet(*files[:1]).count() + spark.read.parquet(*files[1:]).count()
+    # a run that wrote only some of its files is completed by the next one
+    partial = os.path.join(scratch, "partial")
+    some = spark.read.parquet(store).where("table_no = 0 or row_no < 3")
+    some.write.partitionBy("league", "game_date").parquet(partial)
+    jobs.merge_box_pages_job(spark, root, partial)
+    assert _rows(jobs.current_box_pages(spark, partial)) == once
+    assert all(os.path.exists(f) for f in files)
+
+
+@pytest.mark.parametrize("job, name, schema, date", [
+    (jobs.ingest_projections_job, "projections", jobs.PROJECTIONS, "slate_date"),
+    (jobs.update_rosters_job, "rosters", jobs.ROSTERS, "as_of"),
+    (jobs.team_ratings_job, "ratings", jobs.RATINGS, "as_of"),
+    (jobs.fp_defense_scores_job, "defense_scores", jobs.DEFENSE_SCORES, "as_of"),
+    (jobs.generate_lineups_job, "lineups", jobs.LINEUPS, "slate_date"),
+    (jobs.build_features_job, "features", jobs.FEATURES, "slate_date"),
+])
+def test_stored_jobs_in_ranges_equal_the_whole(spark, scratch, job, name, schema, date):
+    """Two adjoining ranges, the second one twice, give what the query gives for these dates."""
+    root = sf_dir("sf0.001")
+    start, middle, end = dt.date(2025, 10, 26), dt.date(2025, 10, 28), dt.date(2025, 10, 30)
+    for first, last in ((middle + dt.timedelta(days=1), end), (start, middle), (start, middle)):
+        job(spark, root, scratch, start=first, end=last)
+    query = {
+        "projections": queries.ingest_projections, "rosters": queries.update_rosters, "ratings": queries.team_ratings_all_dates,
+        "defense_scores": queries.fp_defense_scores, "lineups": queries.generate_lineups, "features": queries.build_features,
+    }[name]
+    stored = read_daily(spark, os.path.join(scratch, name), schema, date)
+    columns = sorted(stored.columns)
+    rounded = lambda df: sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.select(*columns).collect()), key=str)
+    expected = rounded(query(spark, root).where(F.col(date).between(start, end)))
+    assert expected and rounded(stored) == expected
+
+
+def test_page_results_leave_landed_days_alone(spark, scratch):
+    root = sf_dir("sf0.01")
+    skipped = jobs.page_box_scores_job(spark, root, scratch)
+    stored = read_daily(spark, f"{scratch}/player_games", jobs.PLAYER_GAMES, "game_date")
+    landed = queries.ingest_box_scores(spark, root).select("league", "game_date").distinct()
+    assert _rows(stored) == _rows(queries.page_box_scores(spark, root).join(landed, ["league", "game_date"], "left_anti").select(*stored.columns))
+    assert stored.count() and _rows(skipped) == _rows(queries.skipped_box_pages(spark, root))
 
 
 def test_daily_run_writes_lineups_and_features(spark, scratch):
