@@ -21,6 +21,7 @@ from courtline.operators import (
     features,
     games,
     lineups,
+    outdated,
     pages,
     predictions,
     projections,
@@ -290,6 +291,13 @@ def saved_lineup_checks(spark: SparkSession, root: str) -> DataFrame:
     return saved.saved_lineup_checks(_current_saved(Landed(spark, root)))
 
 
+def outdated_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """Saved lineup files that later fetches have made outdated, with what has changed."""
+    checkpoint_root(spark)
+    t = Landed(spark, root)
+    return outdated.outdated_lineups(t.saved_lineups, t.projection_rows, t.box_rows, t.scoreboard_lines, t.team_map)
+
+
 # ---------------------------------------------------------------- lineups
 
 def best_lineup(spark: SparkSession, root: str) -> DataFrame:

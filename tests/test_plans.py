@@ -13,7 +13,7 @@ from tests.conftest import sf_dir
 EAGER = {
     "stream_box_scores", "stream_scoreboard_games", "stream_projections", "daily_slate_run",
     "archetype_model", "player_archetypes", "median_performance", "defense_vs_archetype",
-    "predict_fantasy_points", "backfill_slates", "backtest_lineups", "tune_decay", "predicted_lineups",
+    "predict_fantasy_points", "backfill_slates", "backtest_lineups", "tune_decay", "predicted_lineups", "outdated_lineups",
 }
 
 JOBS = sorted(
