@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +22,7 @@ from courtline.llm.learning import bounded_sample
 from courtline.session import ship_package
 
 SAMPLE_TEXTS = 20_000  # labelled texts that frequencies are counted on
-MAX_WORDS = 100_000  # known words; rarer ones are left to their n-grams
-MAX_GRAMS = 100_000
+TEXTS_PER_TERM = 4_000  # a word or n-gram must come once in so many texts; rarer words are left to their n-grams
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
 
@@ -117,20 +115,17 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     labelled = docs.select(id_col, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text is not null and lang is not null"
     )
+    sample = bounded_sample(labelled, id_col, SAMPLE_TEXTS).select("text", "lang")
     counts = (
-        bounded_sample(labelled, id_col, SAMPLE_TEXTS)
-        .select("text", "lang")
-        .mapInArrow(_count, "lang string, n int, term string, count bigint")
+        sample.mapInArrow(_count, "lang string, n int, term string, count bigint")
         .groupBy("n", "term", "lang")
         .agg(F.sum("count").alias("count"))
-        .groupBy((F.col("n") > 0).alias("gram"), "n", "term")
+        .groupBy("n", "term")
         .agg(F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
     )
-    tables, found = {}, []
-    for gram, most in ((False, MAX_WORDS), (True, MAX_GRAMS)):
-        top = counts.where(F.col("gram") == gram).orderBy(F.desc("total"), "term").limit(most)
-        found.append(top.select("n", "term", F.to_json("by").alias("by")).toPandas())
-    found = pd.concat(found)
+    least = max(1, sample.count() // TEXTS_PER_TERM)
+    found = counts.where(F.col("total") >= least).select("n", "term", F.to_json("by").alias("by")).orderBy("n", "term").toPandas()
+    tables = {}
     by = [json.loads(x) for x in found["by"]]
     languages = sorted({lang for row in by for lang in row})
     counted = np.array([[row.get(lang, 0) for lang in languages] for row in by], dtype=float)

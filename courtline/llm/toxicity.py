@@ -29,8 +29,7 @@ from courtline.llm.learning import bounded_sample
 from courtline.session import ship_package
 
 SAMPLE_TEXTS = 20_000  # labelled texts that weights are learned from
-MAX_TERMS = 5_000
-MIN_TEXTS = 5  # toxic texts that must hold a term
+MIN_TEXTS = 5  # toxic texts that must hold a term, and clean ones that must hold an exception phrase
 BEGINNINGS = (4, 5, 6, 7)  # lengths of word beginnings that can be terms
 MIN_WEIGHT = 1.0
 WINDOW = 1_000  # words whose hits are summed; windows overlap by half
@@ -104,7 +103,7 @@ class ToxicityModel:
     def strength(self, text: str | None) -> float:
         """Summed weight of the hits over 1 + ln(1 + words), in the window where it is greatest.
 
-        The k-th hit of the same word in a window counts 1/k, since a repeated
+        The k-th hit of the same word in a window counts 1/k², since a repeated
         word says little new.  Weights are log odds, so the log of the number of
         windows is taken off: among many, one is strong by chance.
         """
@@ -120,7 +119,7 @@ class ToxicityModel:
             half = place // (WINDOW // 2) if long else 0
             for window in (half - 1, half) if long else (0,):
                 times[window, folded[start:end]] += 1
-                sums[window] = sums.get(window, 0.0) + weight / times[window, folded[start:end]]
+                sums[window] = sums.get(window, 0.0) + weight / times[window, folded[start:end]] ** 2
         if not sums:
             return 0.0
         chance = np.log(spaces / WINDOW) if long else 0.0
@@ -192,8 +191,6 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .where(F.col("toxic") >= MIN_TEXTS)
         .withColumn("weight", odds - 2 * error)
         .where(F.col("weight") >= MIN_WEIGHT)
-        .orderBy(F.desc("weight"), "term")
-        .limit(MAX_TERMS)
         .collect()
     )
     model = ToxicityModel({r["term"]: r["weight"] for r in found})
@@ -221,8 +218,6 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .groupBy("phrase")
         .agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic"))
         .where((F.col("clean") >= MIN_TEXTS) & (F.col("clean") > 20 * F.col("toxic")))
-        .orderBy(F.desc("clean"), "phrase")
-        .limit(MAX_TERMS)
         .collect()
     )
     # the curve crosses one half where the fewest of these texts fall on the wrong side
