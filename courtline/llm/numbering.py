@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 CHUNK = 4096  # rows of a key that one window sorts
 
 
-def running_offsets(rows: DataFrame, key: str, order: str, size: Column, name: str) -> DataFrame:
+def running_offsets(rows: DataFrame, key: str, order: str, size: Column, name: str, total: int | None = None) -> DataFrame:
     """Add ``name``: the sum of ``size`` over the rows of the same key that come before.
 
     Rows of a key follow each other in a fixed pseudorandom order derived from
     ``order``, a column that is unique within the key.  They are dealt into
     chunks of about ``CHUNK`` rows; totals of chunks give each chunk's start,
     and a window inside the chunk the rest.  So a key that holds most rows is
-    spread like any other.  A null key is a key of its own.
+    spread like any other.  A null key is a key of its own.  ``total`` is the
+    number of rows where it is known already.
     """
-    chunks = max(1, rows.count() // CHUNK)
+    chunks = max(1, (rows.count() if total is None else total) // CHUNK)
     chunk = f"_{name}_chunk"
     dealt = rows.withColumn(chunk, F.pmod(F.xxhash64(F.lit(name), order), F.lit(chunks)))
     start = Window.partitionBy("k").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)

@@ -102,10 +102,16 @@ def pack_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Texts that share an id are told apart by their words.
     """
+    # how many pieces of each length there will be, counted without cutting any text
+    n = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("n")
+    whole = F.struct(F.lit(context).cast("bigint").alias("length"), F.floor(F.col("n") / context).alias("count"))
+    rest = F.struct((F.col("n") % context).alias("length"), F.lit(1).cast("bigint").alias("count"))
+    lengths = docs.select(n).select(F.inline(F.array(whole, rest))).where("length > 0 and count > 0")
+    lengths = lengths.groupBy("length").agg(F.sum("count").alias("count"))
     pieces = cut_texts(docs, id_col, text_col, context)
     # pieces that are equal in all of these are interchangeable
     pieces = pieces.withColumn("place", F.struct("id", "piece", "length", F.sha2("words", 256).alias("words")))
-    return _fill_batches(pieces, buckets, batch_tokens).withColumnsRenamed({"id": id_col, "words": text_col})
+    return _fill_batches(pieces, lengths, buckets, batch_tokens).withColumnsRenamed({"id": id_col, "words": text_col})
 
 
 def pack(
@@ -137,17 +143,20 @@ def pack(
         F.least(F.lit(context).cast("bigint"), F.col("n") - F.col("piece") * context).alias("length"),
         F.struct("id", "n", "copy", "piece").alias("place"),
     )
-    return _fill_batches(pieces, buckets, batch_tokens).withColumnRenamed("id", id_col)
+    return _fill_batches(pieces, pieces.groupBy("length").count(), buckets, batch_tokens).withColumnRenamed("id", id_col)
 
 
-def _fill_batches(pieces: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
-    """Give pieces their ``bucket``, ``batch`` and ``slot``; ``place`` orders them and is dropped."""
-    histogram = pieces.groupBy("length").count().orderBy("length").toPandas()  # at most one row per length of the context
+def _fill_batches(pieces: DataFrame, lengths: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
+    """Give pieces their ``bucket``, ``batch`` and ``slot``; ``place`` orders them and is dropped.
+
+    ``lengths`` has the number of pieces (``count``) of every length.
+    """
+    histogram = lengths.orderBy("length").toPandas()  # at most one row per length of the context
     ends = best_boundaries(histogram["length"].to_numpy(), histogram["count"].to_numpy(), buckets)
     bucket = F.lit(None).cast("bigint")
     for end in reversed(ends):
         bucket = F.when(F.col("length") <= end, F.lit(end).cast("bigint")).otherwise(bucket)
-    numbered = running_offsets(pieces.withColumn("bucket", bucket), "bucket", "place", F.lit(1), "number")
+    numbered = running_offsets(pieces.withColumn("bucket", bucket), "bucket", "place", F.lit(1), "number", int(histogram["count"].sum()))
     room = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket")))
     return numbered.select(
         *(c for c in pieces.columns if c != "place"),
