@@ -48,7 +48,7 @@ LOOKALIKES = {
     "ѕ": "s", "т": "t", "у": "y", "х": "x", "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o",
     "ρ": "p", "τ": "t", "υ": "u", "χ": "x",
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i",
-}
+}
 _FOLD = str.maketrans({c: LOOKALIKES.get(bare, bare) for c, bare in _VARIANTS.items()} | LOOKALIKES | {"\n": " ", "\t": " "})  # words are counted by spaces
 _WORDS = re.compile(r"[^\W_]+")
 _EXCLAMATION = re.compile(r"!(?![^\W_])")  # stands for a letter only where one follows

@@ -24,7 +24,7 @@ def test_log_is_folded_into_final_messages(spark):
         (1, 2, 3, "delta", "assistant", "Hel"), (1, 1, 1, "delta", "user", "hi"), (1, 2, 4, "delta", None, "lo"),
         (1, 2, 5, "regenerate", "assistant", None), (1, 2, 6, "delta", None, "Good "), (1, 2, 7, "delta", None, "day"),
         (1, 1, 8, "edit", "user", "hello"), (None, 1, 1, None, None, None),
-    ]
+    ]
     got = read(spark.createDataFrame(log, LOG))
     assert [tuple(t) for t in got[1]["turns"]] == [("user", "hello"), ("assistant", "Good day")]
     assert got[1]["learned"] == ["", "Good day"]
@@ -47,7 +47,7 @@ def test_personal_data_matches_plain_patterns(spark):
     texts = [
         "a@b.c_d@e.f..g x@y", "1.2.3.4.5.6.7.8 999.1.1.1 10.0.0.1", "4111 1111-1111 1111, 4111111111111112 12",
         "call +49 (30) 1234-5678. or +1 2", "\U0001f600 é me@site.org", "5" * 5000 + " 378282246310005", None, "",
-    ]
+    ]
     digits = lambda v: re.sub("[^0-9]", "", v)
     luhn = lambda v: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(v))) % 10 == 0
     plain = [
