@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.names import with_name_key
 from courtline.operators.features import attach_actuals
-from courtline.operators.lineups import MICRO, ROUNDS, best_lineup, generate_lineups, lineup_rounds
+from courtline.operators.lineups import MICRO, ROUNDS, slate_lineups
 
 SLATE = ["league", "slate_date"]
 DECAYS = (85, 90, 95, 100)  # percent of the working points that a picked player keeps
 PROJECTED_STATS = {"fp": "fp", "pts": "pts", "reb": "trb", "ast": "ast", "stl": "stl", "blk": "blk", "tov": "tov"}
 
 
+def _sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
+def _total(players: Column | str, value: str) -> Column:
+    """Sum of one value of a lineup's players."""
+    return _sum(F.transform(players, lambda player: player[value]))
+
+
 def pool_with_actuals(pool: DataFrame, player_games: DataFrame, aliases: DataFrame) -> DataFrame:
     """The lineup pool of slates with results, and what each player really scored; a player without a game scored 0."""
     days = player_games.select("league", F.col("game_date").alias("slate_date")).distinct()
@@ -27,11 +36,11 @@ def backtest_lineups(scored_pool: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     The best possible lineup comes from the same players under the same quotas
     and salary cap, so the actual points never exceed it.
     """
-    in_hindsight = scored_pool.withColumn("fp", F.col("actual")).withColumn("points", F.round(F.col("actual") * MICRO).cast("long"))
-    possible = best_lineup(in_hindsight).groupBy(*SLATE).agg(F.sum("fp").alias("possible"))
-    actual = scored_pool.select(*SLATE, "name", "actual")
-    picked = generate_lineups(scored_pool, rounds).join(actual, [*SLATE, "name"])
-    totals = picked.groupBy(*SLATE, "round").agg(F.sum("fp").alias("projected"), F.sum("actual").alias("actual"))
+    slim = scored_pool.select(*SLATE, "name", "pos", "cost", "points", "fp", "actual")
+    in_hindsight = slim.withColumn("points", F.round(F.col("actual") * MICRO).cast("long"))
+    possible = slate_lineups(in_hindsight, 1).select(*SLATE, _total(F.get("lineups", 0), "actual").alias("possible"))
+    rounds_of = slate_lineups(slim, rounds).select(*SLATE, F.posexplode("lineups").alias("round", "players"))
+    totals = rounds_of.select(*SLATE, (F.col("round") + 1).alias("round"), _total("players", "fp").alias("projected"), _total("players", "actual").alias("actual"))
     return totals.join(possible, SLATE)
 
 
@@ -41,16 +50,11 @@ def tune_decay(scored_pool: DataFrame, decays: tuple[int, ...] = DECAYS, rounds:
     One row per league and decay: number of slates, and averaged over them the
     mean and the best round, and the number of different players picked.
     """
-    actual = scored_pool.select(*SLATE, "name", "actual")
-    by_slate = None
-    for decay in decays:
-        picked = lineup_rounds(scored_pool, rounds, decay_percent=decay).join(actual, [*SLATE, "name"])
-        scores = picked.groupBy(*SLATE, "round").agg(F.sum("actual").alias("score"), F.collect_set("name").alias("names"))
-        slates = scores.groupBy(*SLATE).agg(
-            F.avg("score").alias("mean"), F.max("score").alias("best"), F.size(F.array_distinct(F.flatten(F.collect_list("names")))).alias("players")
-        )
-        slates = slates.withColumn("decay", F.lit(decay))
-        by_slate = slates if by_slate is None else by_slate.unionByName(slates)
+    slim = scored_pool.select(*SLATE, "name", "pos", "cost", "points", "actual")
+    scores = F.transform("lineups", lambda players: _total(players, "actual"))
+    by_slate = slate_lineups(slim, rounds, decays=decays).select(
+        "league", "decay", scores.alias("scores"), F.size(F.array_distinct(F.flatten("lineups")["name"])).alias("players")
+    ).select("league", "decay", "players", (_sum("scores") / F.size("scores")).alias("mean"), F.array_max("scores").alias("best"))
     return by_slate.groupBy("league", "decay").agg(
         F.count("*").alias("slates"), F.avg("mean").alias("mean_actual"), F.avg("best").alias("best_actual"), F.avg("players").alias("players")
     )
