@@ -9,6 +9,9 @@ and every micro-batch, in ``foreachBatch``:
    exactly the dates in the batch from all rows stored for them, with the batch
    operators.
 
+The derived table has one folder per date for all leagues, so the number of files
+follows the calendar and not the number of leagues.
+
 Rows of earlier micro-batches are never rewritten.  A stop at any moment is
 followed by a replay of the same micro-batch, which replaces its own folders and
 recomputes the same dates, so a restart neither loses nor repeats rows.
@@ -81,17 +84,17 @@ def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 def touched_rows(stored: dict[str, DataFrame], batch_id: int) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The (league, date)s a micro-batch stored rows for, and all stored rows of these, each landed row once.
+    """The dates a micro-batch stored rows for, and all stored rows of these, each landed row once.
 
     Only the folders of the touched dates are scanned; their list has one entry
     per calendar day at most.
     """
     day = next(DATES[name] for name in stored)
-    own = [rows.where(F.col("batch") == batch_id).select("league", day) for rows in stored.values()]
+    own = [rows.where(F.col("batch") == batch_id).select(day) for rows in stored.values()]
     touched = reduce(DataFrame.unionByName, own).distinct()
-    days = [row[0] for row in touched.where(F.col(day).isNotNull()).select(day).distinct().collect()]
+    days = [row[0] for row in touched.where(F.col(day).isNotNull()).collect()]
     return touched, {
-        name: rows.where(F.col(day).isin(days)).join(touched, ["league", day], "left_semi").dropDuplicates(ROW_ID).drop(*ROW_ID, "batch")
+        name: rows.where(F.col(day).isin(days)).dropDuplicates(ROW_ID).drop(*ROW_ID, "batch")
         for name, rows in stored.items()
     }
 
@@ -121,7 +124,7 @@ def start_scoreboard_games(
     def handle(batch: DataFrame, batch_id: int) -> None:
         store_batch(store, "scoreboard_lines", batch, batch_id)
         touched, rows = touched_rows({"scoreboard_lines": read_stored(spark, store, "scoreboard_lines")}, batch_id)
-        write_daily(games.scoreboard_games(rows["scoreboard_lines"], team_map), f"{store}/games", "game_date", touched)
+        write_daily(games.scoreboard_games(rows["scoreboard_lines"], team_map), f"{store}/games", "game_date", touched, keys=())
 
     stream = landed_stream(spark, root, "scoreboard_lines", max_files)
     return _start(spark, stream, handle, checkpoint, store, names, trigger)
@@ -149,7 +152,7 @@ def start_box_scores(
             store_batch(store, name, batch.where(F.col("_kind") == name).select(*columns), batch_id)
         touched, rows = touched_rows({name: read_stored(spark, store, name) for name in names}, batch_id)
         scored = box.ingest_box_scores(rows["box_rows"], games.scoreboard_games(rows["scoreboard_lines"], team_map))
-        write_daily(scored, f"{store}/player_games", "game_date", touched)
+        write_daily(scored, f"{store}/player_games", "game_date", touched, keys=())
 
     box_rows, lines = (landed_stream(spark, root, name, max_files).withColumn("_kind", F.lit(name)) for name in names)
     return _start(spark, box_rows.unionByName(lines, allowMissingColumns=True), handle, checkpoint, store, names, trigger)
@@ -172,7 +175,7 @@ def start_projections(
     def handle(batch: DataFrame, batch_id: int) -> None:
         store_batch(store, "projection_rows", batch, batch_id)
         touched, rows = touched_rows({"projection_rows": read_stored(spark, store, "projection_rows")}, batch_id)
-        write_daily(projections.ingest_projections(rows["projection_rows"]), f"{store}/pool", "slate_date", touched)
+        write_daily(projections.ingest_projections(rows["projection_rows"]), f"{store}/pool", "slate_date", touched, keys=())
 
     stream = landed_stream(spark, root, "projection_rows", max_files)
     return _start(spark, stream, handle, checkpoint, store, names, trigger)

@@ -74,6 +74,7 @@ def test_games_and_projection_streams_equal_batch(spark, scratch):
     streams.start_scoreboard_games(spark, landing, team_map, scratch + "/g", scratch + "/gc", max_files=1).awaitTermination()
     streams.start_projections(spark, landing, scratch + "/p", scratch + "/pc", max_files=1).awaitTermination()
 
+    assert not [f for f in os.listdir(scratch + "/g/games") if f.startswith("league=")]  # folders follow the calendar only
     assert _rows(streams.read_games(spark, scratch + "/g")) == _rows(
         games.scoreboard_games(read_table(spark, src, "scoreboard_lines"), team_map)
     )
