@@ -1,6 +1,8 @@
 """Replayed slates, lineups in hindsight, and the two result sites against each other."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 from collections import defaultdict
 
@@ -173,3 +175,14 @@ def test_lineups_by_predicted_points(spark, scratch):
             assert sum(known) <= sum(x.predicted for x in by_round[(r.league, r.slate_date, 1)]) + 1e-3
     jobs.predicted_lineups_job(spark, root, scratch, FIRST, MIDDLE)
     assert spark.read.parquet(f"{scratch}/predicted_lineups").where("present").count() == len(rows)
+
+
+def test_all_markdowns_are_solved_in_one_pass(spark):
+    pool = [(1, DAY, f"p{i:02d} x", pos, cost, fp * 1_000_000, float(fp)) for i, pos, cost, fp in HAND_POOL]
+    scored = spark.createDataFrame(pool, "league BIGINT, slate_date DATE, name STRING, pos STRING, cost INT, points BIGINT, actual DOUBLE")
+    tuned = backtests.tune_decay(scored, rounds=4)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        tuned.explain()
+    assert plan.getvalue().count("MapInArrow") == 1
+    assert {r.decay: r.slates for r in tuned.collect()} == dict.fromkeys(backtests.DECAYS, 1)
