@@ -111,3 +111,8 @@ def test_saved_model_labels_new_players(spark, scratch):
     qualified = {(r.league, r.player) for r in vectors.select("league", "player").collect()}
     assert qualified and all(0 <= labels[k] < 7 for k in qualified)
     assert all(v == -1 for k, v in labels.items() if k not in qualified)
+
+
+def test_box_rows_are_scored_once_for_all_steps(spark):
+    performance = queries.median_performance(spark, sf_dir("sf0.001"))
+    assert not [path for path in performance.inputFiles() if "box_rows" in path]
