@@ -52,3 +52,20 @@ def test_late_corrections_count_and_late_copies_do_not(spark):
     assert find(rows) == [] and find(rows.unionByName(later)) == []
     corrected = later.withColumn("trb", F.when(F.col("starters") == player.player, F.lit("99")).otherwise(F.col("trb")))
     assert find(rows.unionByName(corrected)) == [(False, 0, 1)]
+
+
+def test_only_pages_that_a_later_fetch_concerns_are_worked_out_again(spark):
+    day, saved_at = dt.date(2026, 1, 1), dt.datetime(2026, 1, 2, 12)
+    early, late = saved_at - dt.timedelta(hours=9), saved_at + dt.timedelta(hours=9)
+    team_map = spark.createDataFrame([("Boston", "BOS"), ("Miami", "MIA"), ("Denver", "DEN"), ("Utah", "UTA")], "city STRING, code STRING")
+    days = spark.createDataFrame([(1, day, day + dt.timedelta(days=1), saved_at)], "league BIGINT, game_date DATE, slate_date DATE, saved_at TIMESTAMP")
+    rows = spark.createDataFrame([(1, day, "BOS", early), (1, day, "BOS", late), (1, day, "DEN", early)], "league BIGINT, game_date DATE, home STRING, fetched_at TIMESTAMP")
+
+    def found(second, fetched_at):
+        listed = [(0, "Miami"), (0, "Boston"), (3, second), (3, "Denver")]
+        lines = spark.createDataFrame([(1, day, t, c, fetched_at) for t, c in listed], "league BIGINT, game_date DATE, table_no INT, city STRING, fetched_at TIMESTAMP")
+        return sorted(r.page_home for r in outdated._late_pages(days, rows, lines, team_map).collect())
+
+    assert found("Utah", early) == ["BOS"]
+    assert found("Utah", late) == ["BOS", "DEN"]
+    assert found("Boston", early) == ["BOS", "DEN"]  # results of one team from two pages
