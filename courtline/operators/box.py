@@ -61,10 +61,14 @@ def is_scored() -> Column:
     return ~F.col("starters").isin(*SUMMARY_ROWS) & ~starts_inactive("mp") & ~stats_unreadable()
 
 
+def typed_stats() -> dict[str, Column]:
+    """The scored stats as whole numbers; nulls count 0."""
+    return {s: F.coalesce(F.col(s).try_cast("int"), F.lit(0)) for s in SCORED_STATS}
+
+
 def score_rows(rows: DataFrame) -> DataFrame:
     """Played rows with typed stats (nulls count 0) and their fantasy points."""
-    typed = rows.where(is_scored()).withColumns({s: F.coalesce(F.col(s).try_cast("int"), F.lit(0)) for s in SCORED_STATS})
-    return typed.withColumn("fp", tenths_to_points(fp_tenths()))
+    return rows.where(is_scored()).withColumns(typed_stats()).withColumn("fp", tenths_to_points(fp_tenths()))
 
 
 def fantasy_points(box_rows: DataFrame) -> DataFrame:
@@ -112,9 +116,26 @@ def player_games(rows: DataFrame, games: DataFrame) -> DataFrame:
     return first_of_repeated_names(scored).select(*PLAYER_GAME_COLUMNS)
 
 
+def current_players(box_rows: DataFrame) -> DataFrame:
+    """Typed rows of the players who took part, from each page's latest fetch; a repeated name or landing once.
+
+    Rows are typed first, then shuffled once, by day, and sorted once: the order
+    serves both the page's latest time and the first of repeated names.
+    """
+    typed = box_rows.select(
+        *PAGE_KEYS, "fetched_at", "n_tables", *SLOT_KEYS, F.col("starters").alias("player"), "mp",
+        *[stat.alias(name) for name, stat in typed_stats().items()], is_scored().alias("_scored"),
+    )
+    rows = typed.repartition(*DAY_KEYS).sortWithinPartitions(*PAGE_KEYS, "table_no", "player", "row_no")
+    latest = F.max("fetched_at").over(Window.partitionBy(*PAGE_KEYS))
+    current = rows.withColumn("_latest", latest).where((F.col("fetched_at") == F.col("_latest")) & F.col("_scored"))
+    return first_of_repeated_names(current).drop("_latest", "_scored", "fetched_at")
+
+
 def ingest_box_scores(box_rows: DataFrame, games: DataFrame) -> DataFrame:
     """Landed box-score rows -> one scored row per player-game."""
-    return player_games(current_box_rows(box_rows), games)
+    tagged = tag_sides(current_players(box_rows), games)
+    return tagged.withColumn("fp", tenths_to_points(fp_tenths())).select(*PLAYER_GAME_COLUMNS)
 
 
 def box_ingest_quarantine(box_rows: DataFrame, games: DataFrame) -> DataFrame:

@@ -65,3 +65,9 @@ def test_latest_box_rows_take_one_scan_and_combine_before_the_shuffle(spark):
     assert plan.count("ReadSchema") == 1 and "Join" not in plan
     steps = [line.split(") ")[1].strip() for line in plan.splitlines() if line.startswith("(")]
     assert steps.index("HashAggregate") < steps.index("Exchange")
+
+
+def test_player_games_shuffle_the_box_rows_once(spark):
+    plan = _plan(queries.ingest_box_scores(spark, sf_dir("sf0.001")))
+    blocks = [block for block in plan.split("\n\n") if "Exchange" in block.splitlines()[0] and "mp#" in block]
+    assert len([block for block in blocks if "hashpartitioning" in block]) == 1
