@@ -3,8 +3,8 @@
 Landed tables grow by new files.  Each stream reads them with the file source,
 and every micro-batch, in ``foreachBatch``:
 
-1. stores its rows below ``<store>/landed``, each date in a folder that only this
-   micro-batch writes;
+1. stores its rows below ``<store>/landed``, with the columns that the derived table
+   needs, each date in a folder that only this micro-batch writes;
 2. recomputes the derived table (games, player-games or projection pool) for
    exactly the dates in the batch from all rows stored for them, with the batch
    operators.
@@ -31,13 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from courtline.functions.joins import bounded_broadcast
 from courtline.operators import box, games, projections
 from courtline.session import checkpoint_root
 from courtline.sources.daily import read_daily, write_daily
 from courtline.sources.landed import SCHEMAS
 
 DATES = {"box_rows": "game_date", "scoreboard_lines": "game_date", "projection_rows": "slate_date"}
-ROW_ID = ["_src_file", "_src_row"]
+SOURCE_FILES_MAX_ROWS = 100_000  # dates times files, few unless very many small files land
 
 GAMES = "league BIGINT, game_date DATE, home STRING, away STRING, home_score INT, away_score INT"
 PLAYER_GAMES = (
@@ -57,9 +58,11 @@ def landed_stream(spark: SparkSession, root: str, name: str, max_files: int | No
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     rows = reader.parquet(f"{root.rstrip('/')}/{name}.parquet*")
-    return rows.select(
-        "*", F.col("_metadata.file_path").alias("_src_file"), F.col("_metadata.row_index").alias("_src_row")
-    )
+    return rows.select(*_stored_columns(name), F.col("_metadata.file_path").alias("_src_file"))
+
+
+def _stored_columns(name: str) -> list[str]:
+    return box.USED_COLUMNS if name == "box_rows" else StructType.fromDDL(SCHEMAS[name]).names
 
 
 def store_batch(store: str, name: str, rows: DataFrame, batch_id: int) -> None:
@@ -74,8 +77,9 @@ def store_batch(store: str, name: str, rows: DataFrame, batch_id: int) -> None:
     )
 
 
-def _stored_schema(name: str) -> str:
-    return f"{SCHEMAS[name]}, _src_file STRING, _src_row BIGINT, batch BIGINT"
+def _stored_schema(name: str) -> StructType:
+    landed = StructType.fromDDL(SCHEMAS[name])
+    return StructType([landed[c] for c in _stored_columns(name)]).add("_src_file", "string").add("batch", "long")
 
 
 def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -84,19 +88,22 @@ def read_stored(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 def touched_rows(stored: dict[str, DataFrame], batch_id: int) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The dates a micro-batch stored rows for, and all stored rows of these, each landed row once.
+    """The dates a micro-batch stored rows for, and all stored rows of these, each landed file once.
 
     Only the folders of the touched dates are scanned; their list has one entry
-    per calendar day at most.
+    per calendar day at most.  A file that several micro-batches stored, as after
+    the loss of a checkpoint, counts as the last of them stored it.
     """
     day = next(DATES[name] for name in stored)
     own = [rows.where(F.col("batch") == batch_id).select(day) for rows in stored.values()]
     touched = reduce(DataFrame.unionByName, own).distinct()
     days = [row[0] for row in touched.where(F.col(day).isNotNull()).collect()]
-    return touched, {
-        name: rows.where(F.col(day).isin(days)).dropDuplicates(ROW_ID).drop(*ROW_ID, "batch")
-        for name, rows in stored.items()
-    }
+    found = {}
+    for name, rows in stored.items():
+        rows = rows.where(F.col(day).isin(days))
+        last = bounded_broadcast(rows.groupBy(day, "_src_file").agg(F.max("batch").alias("batch")), SOURCE_FILES_MAX_ROWS)
+        found[name] = rows.join(last, [day, "_src_file", "batch"], "left_semi").drop("_src_file", "batch")
+    return touched, found
 
 
 def _start(
@@ -148,8 +155,8 @@ def start_box_scores(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         for name in names:
-            columns = StructType.fromDDL(SCHEMAS[name]).names + ROW_ID
-            store_batch(store, name, batch.where(F.col("_kind") == name).select(*columns), batch_id)
+            rows = batch.where(F.col("_kind") == name).select(*_stored_columns(name), "_src_file")
+            store_batch(store, name, rows, batch_id)
         touched, rows = touched_rows({name: read_stored(spark, store, name) for name in names}, batch_id)
         scored = box.ingest_box_scores(rows["box_rows"], games.scoreboard_games(rows["scoreboard_lines"], team_map))
         write_daily(scored, f"{store}/player_games", "game_date", touched, keys=())
