@@ -126,3 +126,16 @@ def test_only_touched_dates_are_scanned(spark, scratch):
         rows.explain("formatted")
     scans = [line for line in plan.getvalue().splitlines() if line.startswith("PartitionFilters")]
     assert any(str(days[1]) in scan for scan in scans)
+
+
+def test_a_file_stored_by_two_batches_counts_once_and_is_not_shuffled_for_it(spark, scratch):
+    rows = read_table(spark, sf_dir("sf0.001"), "projection_rows").withColumn("_src_file", F.lit("file"))
+    streams.store_batch(scratch, "projection_rows", rows, 0)
+    streams.store_batch(scratch, "projection_rows", rows, 1)
+    _, found = streams.touched_rows({"projection_rows": streams.read_stored(spark, scratch, "projection_rows")}, 1)
+    once = found["projection_rows"]
+    assert _rows(once) == _rows(rows.select(*once.columns))
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        once.select("player").explain()
+    assert "SortMergeJoin" not in plan.getvalue() and "player" not in plan.getvalue().split("BroadcastExchange")[1]
