@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.parsing import starts_inactive, whole_number_or_null
+from courtline.functions.parsing import WHOLE_NUMBER, starts_inactive, whole_number_or_null
 from courtline.functions.scoring import fp_tenths, sum_points, tenths_to_points
 from courtline.functions.teams import canonical_team
 from courtline.operators.fetches import latest_distinct_fetch
@@ -62,8 +62,12 @@ def is_scored() -> Column:
 
 
 def typed_stats() -> dict[str, Column]:
-    """The scored stats as whole numbers; nulls count 0."""
-    return {s: F.coalesce(F.col(s).try_cast("int"), F.lit(0)) for s in SCORED_STATS}
+    """The scored stats as whole numbers; nulls count 0, and so do cells that are none.
+
+    Only digits are cast: a failed cast costs many times a good one, and every
+    inactive player's row has six such cells.
+    """
+    return {s: F.coalesce(F.when(F.col(s).rlike(WHOLE_NUMBER), F.col(s).try_cast("int")), F.lit(0)) for s in SCORED_STATS}
 
 
 def score_rows(rows: DataFrame) -> DataFrame:
