@@ -60,6 +60,12 @@ def test_lineup_windows_reuse_the_slate_shuffle(spark):
     assert not any("pos#" in line for line in exchanges)
 
 
+def test_players_are_never_shuffled_by_slate_and_name(spark):
+    plan = _plan(queries.best_lineup(spark, sf_dir("sf0.001")))
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert exchanges and not any("slate_date#" in line and "name" in line for line in exchanges)
+
+
 def test_latest_box_rows_take_one_scan_and_combine_before_the_shuffle(spark):
     plan = _plan(queries.latest_box_pages(spark, sf_dir("sf0.001")))
     assert plan.count("ReadSchema") == 1 and "Join" not in plan
